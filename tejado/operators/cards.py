@@ -127,22 +127,31 @@ def require_complete_pages(report: DataFrame, *, show: int = 20) -> DataFrame:
     return report
 
 
-def rank_in_crawl(listings: DataFrame, *, page_order=("page_no", "page_id"), slot_order=("row_no", "col_no"),
-                  group: str = "crawl_id", out: str = "seq_no") -> DataFrame:
-    """1-based position of each row within its crawl: by page, then grid row, then column.
-
-    Computed in two levels so no task holds a whole crawl: a window per page
-    (at most 30 cards) gives the place on the page, and a window over the
-    crawl's page counts (one row per page) gives each page's offset.
+def position_in_group(rows: DataFrame, *, weight=None, page_order=("page_no", "page_id"),
+                      slot_order=("row_no", "col_no"), group: str = "crawl_id", out: str = "seq_no") -> DataFrame:
+    """Running position of each row within its group: by page, then grid row, then column.
+
+    ``out`` is the 1-based position of the row's first unit, where a row
+    occupies ``weight`` units (1 by default; the number of text lines for CSV
+    records). Computed in two levels so no task holds a whole group: a window
+    per page (at most 30 cards) gives the place on the page, and a window over
+    the group's page totals (one row per page) gives each page's offset.
     """
+    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    rows = rows.withColumn("_w", w.cast("bigint"))
     page_cols = ["page_id", *[c for c in page_order if c != "page_id"]]
-    per_page = listings.groupBy(group, *page_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_page = rows.groupBy(group, *page_cols).agg(F.sum("_w").alias("_n"))
     w_pages = Window.partitionBy(group).orderBy(*page_order, "page_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_page.select(group, "page_id", F.coalesce(F.sum("_n").over(w_pages), F.lit(0)).alias("_off"))
-    w_slot = Window.partitionBy(group, "page_id").orderBy(*slot_order)
-    ranked = listings.withColumn("_in_page", F.row_number().over(w_slot))
+    w_slot = Window.partitionBy(group, "page_id").orderBy(*slot_order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("_in_page", F.coalesce(F.sum("_w").over(w_slot), F.lit(0)))
     return (
         ranked.join(offsets, [group, "page_id"])
-        .withColumn(out, (F.col("_off") + F.col("_in_page")).cast("bigint"))
-        .drop("_off", "_in_page")
+        .withColumn(out, (F.col("_off") + F.col("_in_page") + 1).cast("bigint"))
+        .drop("_off", "_in_page", "_w")
     )
+
+
+def rank_in_crawl(listings: DataFrame, **kw) -> DataFrame:
+    """1-based rank of each listing in its crawl by page, grid row and column, without gaps."""
+    return position_in_group(listings, **kw)
