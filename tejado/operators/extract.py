@@ -87,11 +87,12 @@ def parse_pages(pages: DataFrame, *, min_partitions: int | None = None) -> DataF
     Python step unchanged, so no join is needed to get them back. A scan with
     fewer partitions than the cluster has cores (a few large files) is spread
     round-robin first so the parse runs in parallel; a scan that already has
-    enough partitions is not shuffled.
+    enough partitions is not shuffled. Streams are passed as they are (the
+    caller decides how micro-batches are spread).
     """
     spark = pages.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < wanted:
+    if not pages.isStreaming and pages.rdd.getNumPartitions() < wanted:
         pages = pages.repartition(wanted)
     passthrough = tuple(c for c in pages.columns if c != "html")
     out_schema = T.StructType(

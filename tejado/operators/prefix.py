@@ -1,0 +1,37 @@
+"""Running sums within a group, in a fixed order, without putting a whole group in one task.
+
+Rows are cut into blocks of ``block`` consecutive positions. A window inside
+each block gives the running sum within the block, and a window over the
+per-block totals (one row per block) gives each block's offset. The largest
+window partition is therefore one block, or the number of blocks of the
+largest group, whichever is bigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK = 4096
+
+
+def running_sum(df: DataFrame, *, group: str, order: str, value, out: str,
+                inclusive: bool = True, block: int = BLOCK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same group up to this one.
+
+    ``order`` must be a positive integer position (such as a 1-based line
+    number). ``inclusive=False`` leaves the row itself out.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    df = df.withColumns({"_v": v.cast("bigint"), "_blk": F.floor((F.col(order) - 1) / block)})
+    totals = df.groupBy(group, "_blk").agg(F.sum("_v").alias("_t"))
+    before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "_blk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    end = 0 if inclusive else -1
+    within = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    return (
+        df.withColumn("_in", F.coalesce(F.sum("_v").over(within), F.lit(0)))
+        .join(offsets, [group, "_blk"])
+        .withColumn(out, F.col("_off") + F.col("_in"))
+        .drop("_v", "_blk", "_off", "_in")
+    )
