@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tejado import schemas, session
 from tejado.operators import cards as card_ops
@@ -35,16 +36,25 @@ FINAL_COLUMNS = (
     "title", "rooms", "price", "type", "location", "link", "broker",
     "bedrooms", "bathrooms", "neighborhood", "city",
 )
+FINAL_SCHEMA = T.StructType([
+    T.StructField(c, T.LongType() if c in ("crawl_id", "page_id") else
+                  T.IntegerType() if c in ("page_seq", "row_no", "col_no", "bedrooms", "bathrooms") else T.StringType())
+    for c in FINAL_COLUMNS
+])
 BASIC_COLUMNS = ("crawl_id", "page_seq", "row_no", "col_no", "title", "rooms", "price", "type", "location", "link")
 PAIRED_COLUMNS = ("crawl_id", "row_no", "col_no", "type", "broker", "title", "rooms", "price", "location", "link")
 
 
+def parse_page_table(pages: DataFrame) -> DataFrame:
+    """Pages parsed once and checkpointed (no html column), for jobs that read them several times."""
+    session.work_dir(pages.sparkSession)
+    pages = pages.select("page_id", "crawl_id", "page_no", "url", "fetched_at", "html")
+    return extract.parse_pages(pages).persist().checkpoint()
+
+
 def parsed_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every stored page parsed once and checkpointed (no html column)."""
-    session.work_dir(spark)
-    pages = read_table(spark, table_dir, "listing_pages").select(
-        "page_id", "crawl_id", "page_no", "url", "fetched_at", "html")
-    return extract.parse_pages(pages).persist().checkpoint()
+    return parse_page_table(read_table(spark, table_dir, "listing_pages"))
 
 
 def walk(parsed: DataFrame, max_pages: int | None = PAGE_LIMIT):
