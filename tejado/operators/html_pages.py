@@ -3,7 +3,8 @@
 This module runs inside Spark tasks (see :mod:`tejado.operators.extract`) and
 only uses the standard library, so it can be shipped to executors by value.
 
-The tree builder follows the browser rules that matter for result pages:
+Pages are tokenized with one regular expression and built into a small
+element tree. The tree builder follows the browser rules that matter for result pages:
 ``tbody``/``thead``/``tfoot`` are transparent (browsers insert ``tbody``, so a
 path never names it), void elements have no children, and an open ``tr``,
 ``td``, ``th``, ``option``, ``li`` or ``p`` is closed by the start of its next
@@ -18,7 +19,7 @@ path, the first in document order wins.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from urllib.parse import urljoin
 
 VOID = frozenset(
@@ -41,9 +42,8 @@ class Element:
         self.children: list = []
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {})
         self.stack = [self.root]
 
@@ -58,7 +58,7 @@ class _TreeBuilder(HTMLParser):
                 return False
         return False
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag, attrs):
         if tag in TRANSPARENT:
             return
         if tag == "tr":
@@ -71,19 +71,12 @@ class _TreeBuilder(HTMLParser):
             self._close(("li",), ("ul", "ol"))
         if tag in CLOSES_P:
             self._close(("p",), ("td", "th", "table", "button"))
-        values: dict = {}
-        for k, v in attrs:
-            values.setdefault(k, "" if v is None else v)
-        el = Element(tag, values)
+        el = Element(tag, attrs)
         self.stack[-1].children.append(el)
         if tag not in VOID:
             self.stack.append(el)
 
-    def handle_startendtag(self, tag, attrs):
-        # As in browsers, '<div/>' opens a div; only void elements are self-closing.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end(self, tag):
         if tag in TRANSPARENT or tag in VOID:
             return
         if tag in ("tr", "td", "th"):
@@ -91,14 +84,73 @@ class _TreeBuilder(HTMLParser):
         else:
             self._close((tag,), ())
 
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+    def data(self, text):
+        if text:
+            self.stack[-1].children.append(text)
+
+
+# Markup tokens: comments, declarations, end tags (group 1) and start tags
+# (name in group 2, attribute text in group 3, where quoted values may hold
+# '>'). Text between tokens is character data; a '<' that starts no token is text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*>?"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"""|<([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+# Elements whose content is text, not markup; in the second group entities are decoded.
+RAW_TEXT = frozenset(("script", "style"))
+ESCAPABLE_RAW_TEXT = frozenset(("textarea", "title"))
+
+
+def _attrs(text: str) -> dict:
+    values: dict = {}
+    if text:
+        for m in _ATTR.finditer(text):
+            v = m.group(2)
+            if v is None:
+                v = ""
+            elif v[:1] in ("'", '"'):
+                v = _decoded(v[1:-1])
+            else:
+                v = _decoded(v)
+            values.setdefault(m.group(1).lower(), v)
+    return values
+
+
+def _decoded(text: str) -> str:
+    return unescape(text) if "&" in text else text
 
 
 def parse_html(html: str) -> Element:
+    """The element tree of a page; entities are decoded in text and attribute values."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    pos, n = 0, len(html)
+    lower = None
+    while pos < n:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            builder.data(_decoded(html[pos:]))
+            break
+        if m.start() > pos:
+            builder.data(_decoded(html[pos:m.start()]))
+        pos = m.end()
+        end_name, start_name = m.group(1, 2)
+        if end_name is not None:
+            builder.end(end_name.lower())
+        elif start_name is not None:
+            tag = start_name.lower()
+            builder.start(tag, _attrs(m.group(3)))
+            if tag in RAW_TEXT or tag in ESCAPABLE_RAW_TEXT:
+                if lower is None:
+                    lower = html.lower()
+                close = lower.find("</" + tag, pos)
+                stop = n if close < 0 else close
+                content = html[pos:stop]
+                builder.data(_decoded(content) if tag in ESCAPABLE_RAW_TEXT else content)
+                pos = stop
     return builder.root
 
 
