@@ -5,12 +5,13 @@ follows each page's next link to the stored page of the same crawl with exactly
 that url. It stops at a page without a next link, at a link to no stored page,
 at a link back to a page already visited, or after ``max_pages`` pages.
 
-The walk is a loop of equi-joins, one step per iteration, over one row per
-crawl in flight; no task ever holds a whole crawl. With a page limit the loop
-is unrolled into one lazy plan. Without one, each step is written with
-``checkpoint()`` (so the next step reads files, not a growing lineage) and the
-loop ends when no crawl is still moving; the number of steps equals the longest
-chain.
+Each step is an equi-join of one row per crawl in flight with the link table
+(one row per page); no task ever holds a whole crawl. With a page limit k the
+walk is one lazy plan of k joins that carries the path as k columns. Without a
+limit, each step is written with ``checkpoint()`` (so the next step reads
+files, not a growing lineage), a join against the pages visited so far detects
+cycles, and the loop ends when no crawl is still moving; the number of steps
+equals the longest chain.
 """
 
 from __future__ import annotations
@@ -48,40 +49,78 @@ def walk(facts: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, Dat
     visited page; ends is (crawl_id, pages_walked, stop_reason) with
     stop_reason one of 'last_page', 'missing_page', 'cycle' or 'limit'.
     """
-    if max_pages is not None and max_pages < 1:
+    if max_pages is None:
+        return _walk_to_end(facts)
+    if max_pages < 1:
         raise ValueError("max_pages must be at least 1")
+    return _walk_limited(facts, max_pages)
+
+
+def _walk_limited(facts: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """A walk of at most k pages, one join with the link table per page.
+
+    The path is carried as columns p1..pk (k is the page limit, not a data
+    size), so a link back to any page of the path is seen without a join
+    against the pages visited so far.
+    """
+    links = page_links(facts)
+    state = start_pages(facts).select("crawl_id", F.col("page_id").alias("p1"))
+    for i in range(1, k + 1):
+        step = links.select("crawl_id", F.col("page_id").alias(f"p{i}"),
+                            F.col("next_url").alias(f"n{i}"), F.col("target").alias(f"t{i}"))
+        state = state.join(step, ["crawl_id", f"p{i}"], "left")
+        if i < k:
+            target = F.col(f"t{i}")
+            fresh = F.lit(True)
+            for j in range(1, i + 1):
+                fresh = fresh & (target != F.col(f"p{j}"))
+            moves = F.col(f"p{i}").isNotNull() & F.col(f"n{i}").isNotNull() & target.isNotNull() & fresh
+            state = state.withColumn(f"p{i + 1}", F.when(moves, target))
+    walked = F.lit(0)
+    for i in range(1, k + 1):
+        walked = walked + F.col(f"p{i}").isNotNull().cast("int")
+    reason = F.lit(None).cast("string")
+    for i in range(k, 0, -1):
+        if i == k:
+            here = F.when(F.col(f"n{i}").isNull(), F.lit(LAST_PAGE)).otherwise(F.lit(LIMIT))
+        else:
+            here = (
+                F.when(F.col(f"n{i}").isNull(), F.lit(LAST_PAGE))
+                .when(F.col(f"t{i}").isNull(), F.lit(MISSING_PAGE))
+                .otherwise(F.lit(CYCLE))
+            )
+        reason = F.when(walked == i, here).otherwise(reason)
+    state = state.withColumns({"_walked": walked.cast("int"), "_reason": reason})
+    path = F.array(*[F.col(f"p{i}") for i in range(1, k + 1)])
+    visited = state.select("crawl_id", F.posexplode(path).alias("_pos", "page_id")).where(F.col("page_id").isNotNull())
+    visited = visited.select("crawl_id", (F.col("_pos") + 1).cast("int").alias("page_seq"), "page_id")
+    ends = state.select("crawl_id", F.col("_walked").alias("pages_walked"), F.col("_reason").alias("stop_reason"))
+    return visited, ends
+
+
+def _walk_to_end(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A walk with no page limit: one step per iteration, each step written with ``checkpoint()``."""
     links = page_links(facts)
     frontier = start_pages(facts).withColumn("page_seq", F.lit(1))
     visited = frontier
     ends = []
-    seq = 1
     while True:
         step = frontier.join(links, ["crawl_id", "page_id"])
         seen = visited.select("crawl_id", F.col("page_id").alias("target"), F.lit(True).alias("_seen"))
         step = step.join(seen, ["crawl_id", "target"], "left")
-        if max_pages is not None and seq >= max_pages:
-            reason = F.when(F.col("next_url").isNull(), F.lit(LAST_PAGE)).otherwise(F.lit(LIMIT))
-        else:
-            reason = (
-                F.when(F.col("next_url").isNull(), F.lit(LAST_PAGE))
-                .when(F.col("target").isNull(), F.lit(MISSING_PAGE))
-                .when(F.col("_seen"), F.lit(CYCLE))
-            )
-        step = step.withColumn("_reason", reason)
-        if max_pages is None:
-            # One job per step: cache, then write the step so later steps read files.
-            step = step.persist().checkpoint()
+        reason = (
+            F.when(F.col("next_url").isNull(), F.lit(LAST_PAGE))
+            .when(F.col("target").isNull(), F.lit(MISSING_PAGE))
+            .when(F.col("_seen"), F.lit(CYCLE))
+        )
+        # One job per step: cache, then write the step so later steps read files.
+        step = step.withColumn("_reason", reason).persist().checkpoint()
         ends.append(step.where(F.col("_reason").isNotNull()).select(
             "crawl_id", F.col("page_seq").cast("int").alias("pages_walked"), F.col("_reason").alias("stop_reason")))
         frontier = step.where(F.col("_reason").isNull()).select(
             "crawl_id", F.col("target").alias("page_id"), (F.col("page_seq") + 1).alias("page_seq"))
-        if max_pages is None:
-            if frontier.isEmpty():
-                break
-        else:
-            seq += 1
-            if seq > max_pages:
-                break
+        if frontier.isEmpty():
+            break
         visited = visited.unionByName(frontier)
     all_ends = ends[0]
     for e in ends[1:]:

@@ -45,11 +45,17 @@ BASIC_COLUMNS = ("crawl_id", "page_seq", "row_no", "col_no", "title", "rooms", "
 PAIRED_COLUMNS = ("crawl_id", "row_no", "col_no", "type", "broker", "title", "rooms", "price", "location", "link")
 
 
-def parse_page_table(pages: DataFrame) -> DataFrame:
-    """Pages parsed once and checkpointed (no html column), for jobs that read them several times."""
-    session.work_dir(pages.sparkSession)
+def parse_page_table(pages: DataFrame, path: str | None = None) -> DataFrame:
+    """Pages parsed once and written as a Parquet table (no html column).
+
+    Jobs read the parsed pages several times (walk steps, cards, flags); the
+    written table cuts the lineage and, being columnar, lets the walk read only
+    the page facts and not the card arrays.
+    """
+    spark = pages.sparkSession
+    path = path or session.run_dir(spark, "parsed_pages")
     pages = pages.select("page_id", "crawl_id", "page_no", "url", "fetched_at", "html")
-    return extract.parse_pages(pages).persist().checkpoint()
+    return save_table(extract.parse_pages(pages), path)
 
 
 def parsed_pages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -108,33 +114,49 @@ class FinalJobOutput:
     output_dir: str
 
 
-def final_listings(parsed: DataFrame, *, max_pages: int = PAGE_LIMIT, second_type: str = "right",
-                   require_newest: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(listings, flagged pages, card counts) of the final profile from parsed pages."""
+def walked_pages(parsed: DataFrame, *, max_pages: int = PAGE_LIMIT) -> DataFrame:
+    """One row per walked page: crawl_id, page_seq, page_id, page_no, sort_label, newest-first flag, cards."""
     visited, _ = walk(parsed, max_pages)
-    cards = walked_cards(parsed, visited).withColumn("_newest", is_newest_first())
-    flagged = (
-        visited.join(parsed.select("page_id", "sort_label"), "page_id")
-        .where(~is_newest_first())
-        .select("crawl_id", "page_seq", "page_id", "sort_label")
-    )
-    counts = cards.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("cards_found"), F.count_if(card_ops.is_complete()).alias("cards_kept")
+    pages = parsed.select("page_id", "page_no", "sort_label", "cards")
+    return visited.join(pages, "page_id").withColumn("is_newest_first", is_newest_first())
+
+
+def final_outputs(walked: DataFrame, *, second_type: str = "right",
+                  require_newest: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(listings, flagged pages, card counts) of the final profile from walked pages."""
+    flagged = walked.where(~F.col("is_newest_first")).select("crawl_id", "page_seq", "page_id", "sort_label")
+    complete = F.aggregate("cards", F.lit(0), lambda acc, c: acc + F.when(
+        c["title"].isNotNull() & c["rooms"].isNotNull() & c["price"].isNotNull()
+        & c["type1"].isNotNull() & c["location"].isNotNull() & c["link"].isNotNull(), 1).otherwise(0))
+    counts = walked.groupBy("crawl_id").agg(
+        F.sum(F.size("cards")).cast("bigint").alias("cards_found"), F.sum(complete).cast("bigint").alias("cards_kept")
     ).withColumn("cards_dropped", F.col("cards_found") - F.col("cards_kept"))
-    kept = card_ops.drop_incomplete_cards(cards)
     if require_newest:
-        kept = kept.where(F.col("_newest"))
+        walked = walked.where(F.col("is_newest_first"))
+    cards = walked.select("crawl_id", "page_seq", "page_id", "page_no", F.inline("cards"))
+    kept = card_ops.drop_incomplete_cards(cards)
     listings = card_ops.clean_cards(kept, second_type=second_type).select(*FINAL_COLUMNS)
     return listings, flagged, counts
 
 
+def final_listings(parsed: DataFrame, *, max_pages: int = PAGE_LIMIT, second_type: str = "right",
+                   require_newest: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(listings, flagged pages, card counts) of the final profile from parsed pages."""
+    return final_outputs(walked_pages(parsed, max_pages=max_pages), second_type=second_type,
+                         require_newest=require_newest)
+
+
 def run_final_job(spark: SparkSession, table_dir: str, output_dir: str | None = None, *,
                   max_pages: int = PAGE_LIMIT, second_type: str = "right", require_newest: bool = False) -> FinalJobOutput:
-    """Stored pages of each crawl to clean listings, saved with one clean CSV per crawl."""
+    """Stored pages of each crawl to clean listings, saved with one clean CSV per crawl.
+
+    The walked pages (with their cards) are written once; listings, flagged
+    pages and card counts are read from that table.
+    """
     out = output_dir or session.stable_dir(spark, "listings_final" + ("_newest" if require_newest else ""), table_dir)
-    parsed = parsed_pages(spark, table_dir)
-    listings, flagged, counts = final_listings(
-        parsed, max_pages=max_pages, second_type=second_type, require_newest=require_newest)
+    parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"), f"{out}/_parsed")
+    walked = save_table(walked_pages(parsed, max_pages=max_pages), f"{out}/walked_pages")
+    listings, flagged, counts = final_outputs(walked, second_type=second_type, require_newest=require_newest)
     listings = save_table(listings, f"{out}/listings")
     flagged = save_table(flagged, f"{out}/flagged_pages")
     counts = save_table(counts, f"{out}/card_counts")
@@ -179,7 +201,8 @@ def run_basic_job(spark: SparkSession, table_dir: str, output_dir: str | None =
                   max_pages: int = PAGE_LIMIT) -> BasicJobOutput:
     """Walk up to three pages per crawl and save uncleaned six-column listings, one CSV per crawl."""
     out = output_dir or session.stable_dir(spark, "listings_basic", table_dir)
-    listings = save_table(basic_listings(parsed_pages(spark, table_dir), max_pages=max_pages), f"{out}/listings")
+    parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"), f"{out}/_parsed")
+    listings = save_table(basic_listings(parsed, max_pages=max_pages), f"{out}/listings")
     lines = save_table(csv_render.render_csv_lines(listings, schemas.RAW_CSV_COLUMNS), f"{out}/csv_lines")
     csv_render.write_csv_files(lines, f"{out}/csv")
     return BasicJobOutput(listings, lines, out)
