@@ -56,73 +56,104 @@ def walk(facts: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, Dat
     return _walk_limited(facts, max_pages)
 
 
-def _walk_limited(facts: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """A walk of at most k pages, one join with the link table per page.
+CONTINUE = "continue"
+CHUNK = 8
+
+
+def _chain(links: DataFrame, starts: DataFrame, k: int, *, open_end: bool) -> DataFrame:
+    """Walk up to k pages from ``starts`` (crawl_id, p1); one join with the links per page.
 
-    The path is carried as columns p1..pk (k is the page limit, not a data
-    size), so a link back to any page of the path is seen without a join
-    against the pages visited so far.
+    The path is carried as columns p1..pk (k is a parameter, not a data size),
+    so a link back into the path is seen without joining the pages visited so
+    far. Adds _walked (pages walked) and _reason. With ``open_end`` a walk that
+    could go on after page k gets reason 'continue' and its next page in _next;
+    otherwise it gets 'limit' when page k has a next link.
     """
-    links = page_links(facts)
-    state = start_pages(facts).select("crawl_id", F.col("page_id").alias("p1"))
+    state = starts
     for i in range(1, k + 1):
         step = links.select("crawl_id", F.col("page_id").alias(f"p{i}"),
                             F.col("next_url").alias(f"n{i}"), F.col("target").alias(f"t{i}"))
         state = state.join(step, ["crawl_id", f"p{i}"], "left")
-        if i < k:
+        if i < k or open_end:
             target = F.col(f"t{i}")
             fresh = F.lit(True)
             for j in range(1, i + 1):
                 fresh = fresh & (target != F.col(f"p{j}"))
             moves = F.col(f"p{i}").isNotNull() & F.col(f"n{i}").isNotNull() & target.isNotNull() & fresh
-            state = state.withColumn(f"p{i + 1}", F.when(moves, target))
+            state = state.withColumn(f"p{i + 1}" if i < k else "_next", F.when(moves, target))
     walked = F.lit(0)
     for i in range(1, k + 1):
         walked = walked + F.col(f"p{i}").isNotNull().cast("int")
     reason = F.lit(None).cast("string")
     for i in range(k, 0, -1):
-        if i == k:
+        if i == k and not open_end:
             here = F.when(F.col(f"n{i}").isNull(), F.lit(LAST_PAGE)).otherwise(F.lit(LIMIT))
         else:
             here = (
                 F.when(F.col(f"n{i}").isNull(), F.lit(LAST_PAGE))
                 .when(F.col(f"t{i}").isNull(), F.lit(MISSING_PAGE))
-                .otherwise(F.lit(CYCLE))
             )
+            if i == k:
+                here = here.when(F.col("_next").isNotNull(), F.lit(CONTINUE))
+            here = here.otherwise(F.lit(CYCLE))
         reason = F.when(walked == i, here).otherwise(reason)
-    state = state.withColumns({"_walked": walked.cast("int"), "_reason": reason})
+    return state.withColumns({"_walked": walked.cast("int"), "_reason": reason})
+
+
+def _path_pages(state: DataFrame, k: int, *keep: str) -> DataFrame:
+    """One row per page of the path columns: crawl_id, _pos (1-based), page_id and ``keep``."""
     path = F.array(*[F.col(f"p{i}") for i in range(1, k + 1)])
-    visited = state.select("crawl_id", F.posexplode(path).alias("_pos", "page_id")).where(F.col("page_id").isNotNull())
-    visited = visited.select("crawl_id", (F.col("_pos") + 1).cast("int").alias("page_seq"), "page_id")
+    pages = state.select("crawl_id", *keep, F.posexplode(path).alias("_pos", "page_id"))
+    return pages.where(F.col("page_id").isNotNull()).withColumn("_pos", (F.col("_pos") + 1).cast("int"))
+
+
+def _walk_limited(facts: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """A walk of at most k pages as one lazy plan."""
+    starts = start_pages(facts).select("crawl_id", F.col("page_id").alias("p1"))
+    state = _chain(page_links(facts), starts, k, open_end=False)
+    visited = _path_pages(state, k).select("crawl_id", F.col("_pos").alias("page_seq"), "page_id")
     ends = state.select("crawl_id", F.col("_walked").alias("pages_walked"), F.col("_reason").alias("stop_reason"))
     return visited, ends
 
 
-def _walk_to_end(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A walk with no page limit: one step per iteration, each step written with ``checkpoint()``."""
+def _walk_to_end(facts: DataFrame, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
+    """A walk with no page limit, ``chunk`` pages per iteration.
+
+    Each iteration walks every crawl still moving by up to ``chunk`` pages in
+    one plan, then finds the first page of the chunk already visited in an
+    earlier chunk (one semi-join) and ends the walk before it as a cycle. Each
+    iteration is written with ``checkpoint()``, so the next reads files; the
+    number of iterations is the longest chain divided by ``chunk``, rounded up.
+    """
     links = page_links(facts)
-    frontier = start_pages(facts).withColumn("page_seq", F.lit(1))
-    visited = frontier
+    frontier = start_pages(facts).select("crawl_id", F.col("page_id").alias("p1"), F.lit(0).alias("_offset"))
+    visited = None
     ends = []
     while True:
-        step = frontier.join(links, ["crawl_id", "page_id"])
-        seen = visited.select("crawl_id", F.col("page_id").alias("target"), F.lit(True).alias("_seen"))
-        step = step.join(seen, ["crawl_id", "target"], "left")
-        reason = (
-            F.when(F.col("next_url").isNull(), F.lit(LAST_PAGE))
-            .when(F.col("target").isNull(), F.lit(MISSING_PAGE))
-            .when(F.col("_seen"), F.lit(CYCLE))
-        )
-        # One job per step: cache, then write the step so later steps read files.
-        step = step.withColumn("_reason", reason).persist().checkpoint()
-        ends.append(step.where(F.col("_reason").isNotNull()).select(
-            "crawl_id", F.col("page_seq").cast("int").alias("pages_walked"), F.col("_reason").alias("stop_reason")))
-        frontier = step.where(F.col("_reason").isNull()).select(
-            "crawl_id", F.col("target").alias("page_id"), (F.col("page_seq") + 1).alias("page_seq"))
+        state = _chain(links, frontier, chunk, open_end=True)
+        if visited is None:
+            state = state.withColumn("_cut", F.lit(None).cast("int"))
+        else:
+            seen = _path_pages(state, chunk).join(
+                visited.select("crawl_id", "page_id"), ["crawl_id", "page_id"], "left_semi")
+            state = state.join(seen.groupBy("crawl_id").agg(F.min("_pos").alias("_cut")), "crawl_id", "left")
+        cut = F.col("_cut").isNotNull()
+        state = state.withColumns({
+            "_walked": F.when(cut, F.col("_cut") - 1).otherwise(F.col("_walked")),
+            "_reason": F.when(cut, F.lit(CYCLE)).otherwise(F.col("_reason")),
+        })
+        state = state.persist().checkpoint()
+        pages = _path_pages(state, chunk, "_offset", "_walked").where(F.col("_pos") <= F.col("_walked")).select(
+            "crawl_id", (F.col("_offset") + F.col("_pos")).cast("int").alias("page_seq"), "page_id")
+        visited = pages if visited is None else visited.unionByName(pages)
+        ends.append(state.where(F.col("_reason") != CONTINUE).select(
+            "crawl_id", (F.col("_offset") + F.col("_walked")).cast("int").alias("pages_walked"),
+            F.col("_reason").alias("stop_reason")))
+        frontier = state.where(F.col("_reason") == CONTINUE).select(
+            "crawl_id", F.col("_next").alias("p1"), (F.col("_offset") + chunk).alias("_offset"))
         if frontier.isEmpty():
             break
-        visited = visited.unionByName(frontier)
     all_ends = ends[0]
     for e in ends[1:]:
         all_ends = all_ends.unionByName(e)
-    return visited.select("crawl_id", F.col("page_seq").cast("int").alias("page_seq"), "page_id"), all_ends
+    return visited, all_ends

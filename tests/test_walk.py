@@ -82,6 +82,15 @@ def test_walk_matches_brute_force(spark, limit):
     assert sorted(tuple(r) for r in ends.collect()) == exp_e
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_unbounded_walk_across_chunk_boundaries(spark, chunk):
+    facts = spark.createDataFrame(MADE_UP, FACTS)
+    visited, ends = crawl._walk_to_end(facts, chunk)
+    exp_v, exp_e = brute_walk(MADE_UP)
+    assert sorted(tuple(r) for r in visited.collect()) == exp_v
+    assert sorted(tuple(r) for r in ends.collect()) == exp_e
+
+
 def test_walks_over_stored_pages(spark):
     parsed = crawls.parsed_pages(spark, table_dir("sf0.1"))
     facts = [tuple(r) for r in parsed.select("crawl_id", "page_id", "url", "fetched_at", "next_url").collect()]
