@@ -25,15 +25,13 @@ CARD_COLUMNS = (
 )
 
 
-def unique_slots(cards: DataFrame, *, by_page: bool = False) -> DataFrame:
+def unique_slots(cards: DataFrame) -> DataFrame:
     """Each slot once.
 
-    ``by_page=True`` first hash-partitions the cards by ``page_id``. The
-    de-duplication and any later per-page or per-grid-row step then share that
-    one shuffle.
+    The de-duplication is a partial (map-side) aggregation before its shuffle,
+    so even a slot delivered very many times sends at most one copy per input
+    partition across the network.
     """
-    if by_page:
-        cards = cards.repartition("page_id")
     return cards.dropDuplicates(list(SLOT))
 
 

@@ -25,8 +25,8 @@ def _cards(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "scraped_cards")
 
 
-def _unique(spark, table_dir, *, by_page=False) -> DataFrame:
-    return card_ops.unique_slots(_cards(spark, table_dir), by_page=by_page)
+def _unique(spark, table_dir) -> DataFrame:
+    return card_ops.unique_slots(_cards(spark, table_dir))
 
 
 def _listings(spark, table_dir) -> DataFrame:
@@ -68,7 +68,7 @@ def combine_types_both(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def paired_fallback(spark: SparkSession, table_dir: str) -> DataFrame:
     """Paired-profile type and broker, decided per grid row."""
-    return card_ops.paired_fallback(_unique(spark, table_dir, by_page=True)).select(*SLOT, "type", "broker")
+    return card_ops.paired_fallback(_unique(spark, table_dir)).select(*SLOT, "type", "broker")
 
 
 def parse_price(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def unparsed_prices(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def require_complete_cards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per page: complete when all 30 slots hold a card with every required element."""
-    return card_ops.page_completeness(_unique(spark, table_dir, by_page=True))
+    return card_ops.page_completeness(_unique(spark, table_dir))
 
 
 def require_complete_cards_strict(spark: SparkSession, table_dir: str) -> DataFrame:

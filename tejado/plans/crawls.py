@@ -224,14 +224,21 @@ class PairedJobOutput:
     failed_crawls: DataFrame
 
 
-def paired_listings(parsed: DataFrame) -> PairedJobOutput:
-    """The first page of each crawl as paired listings; an incomplete page fails its crawl."""
-    starts = crawl.start_pages(parsed.select("crawl_id", "page_id", "fetched_at"))
-    cards = extract.explode_cards(starts.join(parsed.select("page_id", "cards"), "page_id"))
+def paired_listings(pages: DataFrame) -> PairedJobOutput:
+    """The first page of each crawl as paired listings; an incomplete page fails its crawl.
+
+    Start pages are found from the light page columns first, so only one page
+    per crawl is parsed.
+    """
+    starts = crawl.start_pages(pages.select("crawl_id", "page_id", "fetched_at"))
+    first_pages = pages.join(starts.select("page_id"), "page_id", "left_semi")
+    parsed = extract.parse_pages(first_pages.select("page_id", "crawl_id", "page_no", "url", "html"))
+    cards = extract.explode_cards(parsed)
     report = card_ops.page_completeness(cards)
     failed = (
         starts.join(report.select("page_id", "bad_slots"), "page_id", "left")
-        .select("crawl_id", "page_id", F.coalesce("bad_slots", F.lit(card_ops.SLOTS_PER_PAGE)).cast("int").alias("bad_slots"))
+        .select("crawl_id", "page_id",
+                F.coalesce("bad_slots", F.lit(card_ops.SLOTS_PER_PAGE)).cast("int").alias("bad_slots"))
         .where(F.col("bad_slots") > 0)
     )
     passed = report.where(F.col("complete")).select("page_id")
@@ -239,14 +246,24 @@ def paired_listings(parsed: DataFrame) -> PairedJobOutput:
     return PairedJobOutput(listings, failed)
 
 
+def run_paired_job(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> PairedJobOutput:
+    """Preview job: paired listings of each crawl's first page, and the failed crawls, both saved."""
+    out = output_dir or session.stable_dir(spark, "listings_paired", table_dir)
+    result = paired_listings(read_table(spark, table_dir, "listing_pages"))
+    return PairedJobOutput(
+        save_table(result.listings, f"{out}/listings"),
+        save_table(result.failed_crawls, f"{out}/failed_crawls"),
+    )
+
+
 def listings_paired_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Preview job: the first page of each crawl as seven-column paired listings."""
-    return paired_listings(parsed_pages(spark, table_dir)).listings
+    return run_paired_job(spark, table_dir).listings
 
 
 def paired_failed_crawls(spark: SparkSession, table_dir: str) -> DataFrame:
     """Crawls whose first page fails the paired check, with the page and its bad slot count."""
-    return paired_listings(parsed_pages(spark, table_dir)).failed_crawls
+    return paired_listings(read_table(spark, table_dir, "listing_pages")).failed_crawls
 
 
 # -- run reports and snapshots ---------------------------------------------------

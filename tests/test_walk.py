@@ -127,3 +127,18 @@ def test_crawl_run_report_covers_every_run(spark):
     jobs = crawls.listings_final_job(spark, d)
     kept_total = report.agg({"cards_kept": "sum"}).first()[0]
     assert kept_total == jobs.count()
+
+
+def test_paired_job_against_first_pages(spark):
+    d = table_dir("sf0.01")
+    parsed = crawls.parsed_pages(spark, d)
+    facts = [tuple(r) for r in parsed.select("crawl_id", "page_id", "url", "fetched_at", "next_url").collect()]
+    firsts = {cid: pid for cid, seq, pid in brute_walk(facts, 1)[0]}
+    cards_by_page = {r["page_id"]: r["cards"] for r in parsed.select("page_id", "cards").collect()}
+    required = ("title", "rooms", "price", "type1", "location", "link")
+    ok = {cid for cid, pid in firsts.items()
+          if len(cards_by_page[pid]) == 30 and all(all(c[f] is not None for f in required) for c in cards_by_page[pid])}
+    out = crawls.run_paired_job(spark, d)
+    assert {r["crawl_id"] for r in out.listings.collect()} == ok
+    assert out.listings.count() == 30 * len(ok)
+    assert {r["crawl_id"] for r in out.failed_crawls.collect()} == set(firsts) - ok
