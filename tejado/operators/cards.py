@@ -25,14 +25,29 @@ CARD_COLUMNS = (
 )
 
 
-def unique_slots(cards: DataFrame) -> DataFrame:
-    """Each slot once.
+def unique_slots(cards: DataFrame, *columns: str) -> DataFrame:
+    """Each slot once, with the slot keys and ``columns`` (all columns if none are named).
+
+    Copies of a slot are identical, so de-duplicating the projected rows as a
+    whole gives one row per slot. That runs as a hash aggregation on keys only
+    (no sort) and shuffles only the named columns. Either way the
+    de-duplication is partial (map-side) before its shuffle, so even a slot
+    delivered very many times sends at most one copy per input partition.
+    """
+    if not columns:
+        return cards.dropDuplicates(list(SLOT))
+    keep = [*SLOT, *[c for c in columns if c not in SLOT]]
+    return cards.select(*keep).distinct()
+
+
+def kept_slots(cards: DataFrame, *columns: str) -> DataFrame:
+    """Kept cards, each slot once (see :func:`unique_slots` for ``columns``).
 
-    The de-duplication is a partial (map-side) aggregation before its shuffle,
-    so even a slot delivered very many times sends at most one copy per input
-    partition across the network.
+    Copies of a slot are identical, so the completeness filter runs before the
+    de-duplication; the shuffle then carries only the columns later steps use,
+    not the ones needed for the filter.
     """
-    return cards.dropDuplicates(list(SLOT))
+    return unique_slots(drop_incomplete_cards(cards), *columns)
 
 
 def is_complete() -> Column:

@@ -24,7 +24,7 @@ def mean_price(price: str = "price_usd") -> Column:
 
 def card_listings(cards: DataFrame) -> DataFrame:
     """Listings of the card table: each slot once, kept cards only, with city and price_usd."""
-    kept = card_ops.drop_incomplete_cards(card_ops.unique_slots(cards))
+    kept = card_ops.kept_slots(cards, "crawl_id", "page_no", "price", "location", "link")
     _, city = text.split_location("location")
     return kept.withColumns({"city": city, "price_usd": text.parse_price("price")})
 

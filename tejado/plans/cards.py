@@ -25,8 +25,8 @@ def _cards(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "scraped_cards")
 
 
-def _unique(spark, table_dir) -> DataFrame:
-    return card_ops.unique_slots(_cards(spark, table_dir))
+def _unique(spark, table_dir, *columns: str) -> DataFrame:
+    return card_ops.unique_slots(_cards(spark, table_dir), *columns)
 
 
 def _listings(spark, table_dir) -> DataFrame:
@@ -37,55 +37,55 @@ def _listings(spark, table_dir) -> DataFrame:
 
 def drop_incomplete_cards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cards whose title, rooms, price, first type, location and link are all present."""
-    return card_ops.drop_incomplete_cards(_unique(spark, table_dir)).select(*card_ops.CARD_COLUMNS)
+    return card_ops.kept_slots(_cards(spark, table_dir), *card_ops.CARD_COLUMNS).select(*card_ops.CARD_COLUMNS)
 
 
 def assign_broker(spark: SparkSession, table_dir: str) -> DataFrame:
     """Broker text before cleaning: 'Multiple Sellers', the logo text, or 'No Broker'."""
-    return _unique(spark, table_dir).select(*SLOT, text.assign_broker("link", "broker_alt").alias("broker"))
+    return _unique(spark, table_dir, "link", "broker_alt").select(*SLOT, text.assign_broker("link", "broker_alt").alias("broker"))
 
 
 def clean_broker(spark: SparkSession, table_dir: str) -> DataFrame:
     """Logo text reduced to the agency name."""
-    return _unique(spark, table_dir).select(*SLOT, text.clean_broker("broker_alt").alias("broker_clean"))
+    return _unique(spark, table_dir, "broker_alt").select(*SLOT, text.clean_broker("broker_alt").alias("broker_clean"))
 
 
 def clean_type(spark: SparkSession, table_dir: str) -> DataFrame:
     """First type label without its leading comma."""
-    return _unique(spark, table_dir).select(*SLOT, text.clean_type("type1").alias("type_clean"))
+    return _unique(spark, table_dir, "type1").select(*SLOT, text.clean_type("type1").alias("type_clean"))
 
 
 def combine_types(spark: SparkSession, table_dir: str) -> DataFrame:
     """Final-profile type: right-hand cards append their second label."""
-    return _unique(spark, table_dir).select(*SLOT, text.combine_types("type1", "type2", "col_no").alias("type"))
+    return _unique(spark, table_dir, "type1", "type2").select(*SLOT, text.combine_types("type1", "type2", "col_no").alias("type"))
 
 
 def combine_types_both(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every card appends its second label; then the leading comma is removed."""
     combined = text.combine_types("type1", "type2", both_columns=True)
-    return _unique(spark, table_dir).select(*SLOT, combined.alias("type"), text.clean_type(combined).alias("type_clean"))
+    return _unique(spark, table_dir, "type1", "type2").select(*SLOT, combined.alias("type"), text.clean_type(combined).alias("type_clean"))
 
 
 def paired_fallback(spark: SparkSession, table_dir: str) -> DataFrame:
     """Paired-profile type and broker, decided per grid row."""
-    return card_ops.paired_fallback(_unique(spark, table_dir)).select(*SLOT, "type", "broker")
+    return card_ops.paired_fallback(_unique(spark, table_dir, "type1", "type2", "broker_alt")).select(*SLOT, "type", "broker")
 
 
 def parse_price(spark: SparkSession, table_dir: str) -> DataFrame:
     """Price text as decimal(18,2), NULL when not numeric."""
-    return _unique(spark, table_dir).select(*SLOT, text.parse_price("price").alias("price_usd"))
+    return _unique(spark, table_dir, "price").select(*SLOT, text.parse_price("price").alias("price_usd"))
 
 
 def parse_rooms(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bedroom and bathroom counts from the rooms text (0 when unknown)."""
     beds, baths = text.parse_rooms("rooms")
-    return _unique(spark, table_dir).select(*SLOT, beds.alias("bedrooms"), baths.alias("bathrooms"))
+    return _unique(spark, table_dir, "rooms").select(*SLOT, beds.alias("bedrooms"), baths.alias("bathrooms"))
 
 
 def split_location(spark: SparkSession, table_dir: str) -> DataFrame:
     """Neighborhood and city from the location text."""
     hood, city = text.split_location("location")
-    return _unique(spark, table_dir).select(*SLOT, hood.alias("neighborhood"), city.alias("city"))
+    return _unique(spark, table_dir, "location").select(*SLOT, hood.alias("neighborhood"), city.alias("city"))
 
 
 # -- city summaries -----------------------------------------------------------
@@ -147,7 +147,7 @@ def incomplete_card_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per crawl: cards found, kept and dropped, and cards lacking a title or a link."""
     kept = F.count_if(card_ops.is_complete())
     return (
-        _unique(spark, table_dir)
+        _unique(spark, table_dir, "crawl_id", *card_ops.REQUIRED)
         .groupBy("crawl_id")
         .agg(
             F.count(F.lit(1)).alias("cards"),
@@ -161,7 +161,7 @@ def incomplete_card_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def repeated_links(spark: SparkSession, table_dir: str) -> DataFrame:
     """Links found in two or more slots of one crawl, with their slot and page counts."""
-    kept = card_ops.drop_incomplete_cards(_unique(spark, table_dir))
+    kept = card_ops.kept_slots(_cards(spark, table_dir), "crawl_id", "link")
     return (
         kept.groupBy("crawl_id", "link")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("page_id").alias("pages"))
@@ -171,7 +171,7 @@ def repeated_links(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def listing_order(spark: SparkSession, table_dir: str) -> DataFrame:
     """Position of each kept listing in its crawl: by page, grid row, then left before right."""
-    kept = card_ops.drop_incomplete_cards(_unique(spark, table_dir))
+    kept = card_ops.kept_slots(_cards(spark, table_dir), "crawl_id", "page_no")
     return card_ops.rank_in_crawl(kept).select("crawl_id", "page_id", "row_no", "col_no", "seq_no")
 
 
@@ -184,7 +184,7 @@ def unparsed_prices(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def require_complete_cards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per page: complete when all 30 slots hold a card with every required element."""
-    return card_ops.page_completeness(_unique(spark, table_dir))
+    return card_ops.page_completeness(_unique(spark, table_dir, "crawl_id", *card_ops.REQUIRED))
 
 
 def require_complete_cards_strict(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ CLEAN_CARD_COLUMNS = (
 
 def clean_card_listings(cards: DataFrame, *, second_type: str = "right") -> DataFrame:
     """Kept cards of a card table as final-profile listings (one row per slot)."""
-    kept = card_ops.drop_incomplete_cards(card_ops.unique_slots(cards))
+    kept = card_ops.kept_slots(cards, *card_ops.CARD_COLUMNS)
     return card_ops.clean_cards(kept, second_type=second_type).select(*CLEAN_CARD_COLUMNS)
 
 
