@@ -30,6 +30,7 @@ def scan_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def parsed_pages(spark: SparkSession, table_dir: str, *extra: str) -> DataFrame:
+    """Every stored page parsed once: page columns plus has_grid, next_url, sort_label and cards."""
     pages = read_table(spark, table_dir, "listing_pages")
     return extract.parse_pages(pages.select("page_id", "crawl_id", "page_no", "url", *extra, "html"))
 
@@ -123,6 +124,7 @@ def document_last_modified(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def page_facts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per page: next link, sort label, newest-first flag and Last-Modified (raw and as a time)."""
     parsed = parsed_pages(spark, table_dir, "fetched_at", "headers")
     return with_page_times(parsed).select(
         "crawl_id", "page_id", "url", "next_url", "sort_label",
