@@ -1,6 +1,7 @@
 """Column -> Column rules. All are native Spark expressions (no Python UDFs)."""
 
 from tejado.functions.text import (
+    assign_broker,
     clean_broker,
     clean_type,
     combine_types,
@@ -9,3 +10,14 @@ from tejado.functions.text import (
     split_location,
     strip_unicode,
 )
+
+__all__ = [
+    "assign_broker",
+    "clean_broker",
+    "clean_type",
+    "combine_types",
+    "parse_price",
+    "parse_rooms",
+    "split_location",
+    "strip_unicode",
+]

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from tejado import schemas, session
 from tejado.operators import cards as card_ops
 from tejado.operators import crawl, csv_render, extract
-from tejado.plans.cards import CLEAN_CARD_COLUMNS
 from tejado.plans.output import save_table
 from tejado.plans.pages import is_newest_first
 from tejado.sources.tables import read_table

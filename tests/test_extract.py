@@ -141,3 +141,27 @@ def test_parse_pages_in_spark(spark):
     cards_df = extract.explode_cards(extract.parse_pages(pages))
     assert cards_df.count() == 30
     assert set(cards_df.columns) >= {"crawl_id", "page_id", "page_no", "row_no", "col_no", *extract.CARD_FIELDS}
+
+
+def test_markup_variants():
+    # made-up fragments exercising the tokenizer
+    root = html_pages.parse_html(
+        "<DIV ID=a Class='x y'><!-- <div id=b> --><script>if (a<b) document.write('</div>');</script>"
+        "<img alt=\"a > b\" alt=\"second\"><a href=/p?x=1&amp;y=2>t</a><p>one<p>two</DIV>"
+    )
+    div = html_pages.find_first(root, ident="a")
+    assert div.tag == "div" and div.attrs["class"] == "x y"
+    assert html_pages.find_first(root, ident="b") is None
+    img = html_pages.find_first(root, tag="img")
+    assert img.attrs["alt"] == "a > b"
+    assert html_pages.find_first(root, tag="a").attrs["href"] == "/p?x=1&y=2"
+    assert [html_pages.text_of(p) for p in div.children if getattr(p, "tag", None) == "p"] == ["one", "two"]
+    assert html_pages.text_of(div) == "tonetwo"  # descendant text is joined as is
+
+
+def test_unclosed_cells_and_rows():
+    root = html_pages.parse_html("<table><tr><td>a<td>b<tr><td>c</table><span>after</span>")
+    table = html_pages.find_first(root, tag="table")
+    rows = [c for c in table.children if isinstance(c, html_pages.Element)]
+    assert [len([d for d in r.children if isinstance(d, html_pages.Element)]) for r in rows] == [2, 1]
+    assert html_pages.find_first(root, tag="span") in root.children
