@@ -149,12 +149,15 @@ def run_final_job(spark: SparkSession, table_dir: str, output_dir: str | None =
                   max_pages: int = PAGE_LIMIT, second_type: str = "right", require_newest: bool = False) -> FinalJobOutput:
     """Stored pages of each crawl to clean listings, saved with one clean CSV per crawl.
 
-    The walked pages (with their cards) are written once; listings, flagged
-    pages and card counts are read from that table.
+    The walked pages (with their cards) are written once to a per-run folder;
+    listings, flagged pages and card counts are read from that table. The
+    outputs go to ``output_dir``, where each crawl's CSV file replaces the
+    crawl's earlier file.
     """
     out = output_dir or session.stable_dir(spark, "listings_final" + ("_newest" if require_newest else ""), table_dir)
-    parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"), f"{out}/_parsed")
-    walked = save_table(walked_pages(parsed, max_pages=max_pages), f"{out}/walked_pages")
+    scratch = session.run_dir(spark, "listings_final")
+    parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"), f"{scratch}/parsed")
+    walked = save_table(walked_pages(parsed, max_pages=max_pages), f"{scratch}/walked_pages")
     listings, flagged, counts = final_outputs(walked, second_type=second_type, require_newest=require_newest)
     listings = save_table(listings, f"{out}/listings")
     flagged = save_table(flagged, f"{out}/flagged_pages")
@@ -200,7 +203,7 @@ def run_basic_job(spark: SparkSession, table_dir: str, output_dir: str | None =
                   max_pages: int = PAGE_LIMIT) -> BasicJobOutput:
     """Walk up to three pages per crawl and save uncleaned six-column listings, one CSV per crawl."""
     out = output_dir or session.stable_dir(spark, "listings_basic", table_dir)
-    parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"), f"{out}/_parsed")
+    parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"))
     listings = save_table(basic_listings(parsed, max_pages=max_pages), f"{out}/listings")
     lines = save_table(csv_render.render_csv_lines(listings, schemas.RAW_CSV_COLUMNS), f"{out}/csv_lines")
     csv_render.write_csv_files(lines, f"{out}/csv")
