@@ -17,7 +17,7 @@ from tejado.operators.cards import rank_in_crawl
 from tejado.operators import summary as summ
 from tejado.plans.cards import clean_card_listings
 from tejado.plans.output import save_table
-from tejado.sources import csv_lines
+from tejado.sources import csv_lines, text_files
 from tejado.sources.tables import read_table
 
 LISTING = list(csv_lines.LISTING_COLUMNS)
@@ -79,13 +79,20 @@ def city_dashboard_job(spark: SparkSession, table_dir: str, output_dir: str | No
 def read_csv_files(spark: SparkSession, path: str, *, group: str = "crawl_id") -> DataFrame:
     """Lines (file_id, line_no, line) of CSV files written by :func:`csv_render.write_csv_files`.
 
-    Each file is read whole by one task: a file is the unit a CSV reader must
-    scan in order, and these files hold one crawl each.
+    file_id is the group the file was written for (its ``<group>=<value>`` folder).
     """
-    files = spark.read.option("wholetext", True).text(path)
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(F.col(group).cast("bigint").alias("file_id"), F.posexplode(F.split(body, "\n", -1)))
-    return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("line"))
+    lines = text_files.read_lines(spark, path)
+    return lines.select(F.col(group).cast("bigint").alias("file_id"), "line_no", "line")
+
+
+def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Listing CSV files on disk (either layout) as records, read like the stored export lines.
+
+    file_id is the file's path. Large files are split across tasks.
+    """
+    lines = text_files.read_lines(spark, path).withColumnRenamed("file_path", "file_id")
+    parsed = csv_lines.parse_files(lines.select("file_id", "line_no", "line"))
+    return parsed.where(F.col("layout").isNotNull())
 
 
 def csv_round_trip(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -108,3 +108,43 @@ def test_round_trip_law(spark):
             if v == "" or v in csv_lines.NA_TOKENS:
                 v = None
             assert b[c] == v, (c, r[c], b[c])
+
+
+def test_line_numbers_survive_file_splits(spark):
+    # made-up file: many records, some with quoted line breaks and a carriage return
+    import os
+    import tempfile
+
+    from tejado.sources import text_files
+
+    folder = tempfile.mkdtemp(prefix="tejado-lines-")
+    lines = ["Title,Rooms"] + [f'"t{i}\ncont\r",r{i}' if i % 7 == 0 else f"t{i},r{i}" for i in range(3000)]
+    text = "\n".join(lines) + "\n"
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = text_files.read_lines(spark, folder)
+        assert got.rdd.getNumPartitions() > 1
+        rows = sorted((r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    physical = text[:-1].split("\n")
+    assert rows == list(enumerate(physical, 1))
+
+
+def test_listing_files_on_disk(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tejado-files-")
+    # made-up saved files, one per layout
+    with open(os.path.join(folder, "clean.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(",".join(HEADERS) + "\n" + 'T,"3 Cuartos | 2 Baños","$1,000",Casa ,"a , b",/l,Acme,3,2,a,b\n')
+    with open(os.path.join(folder, "indexed.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(",Type,Broker,Title,Rooms,Price,Location,Link,Bedrooms,Bathrooms,Neighborhood,City\n"
+                "0,Solar,N/A,T2,,$5,x , y,/m,,,x , y\n")
+    rows = {r["layout"]: r for r in exports.read_listing_files(spark, folder).collect()}
+    assert rows["clean"]["price"] == "$1,000" and rows["clean"]["bedrooms"] == 3 and rows["clean"]["city"] == "b"
+    assert rows["indexed"]["broker"] is None and rows["indexed"]["city"] == " y" and rows["indexed"]["bedrooms"] is None
