@@ -144,7 +144,7 @@ def test_listing_files_on_disk(spark):
         f.write(",".join(HEADERS) + "\n" + 'T,"3 Cuartos | 2 Baños","$1,000",Casa ,"a , b",/l,Acme,3,2,a,b\n')
     with open(os.path.join(folder, "indexed.csv"), "w", encoding="utf-8", newline="") as f:
         f.write(",Type,Broker,Title,Rooms,Price,Location,Link,Bedrooms,Bathrooms,Neighborhood,City\n"
-                "0,Solar,N/A,T2,,$5,x , y,/m,,,x , y\n")
+                "0,Solar,N/A,T2,,$5,\"x , y\",/m,,,x , y\n")
     rows = {r["layout"]: r for r in exports.read_listing_files(spark, folder).collect()}
     assert rows["clean"]["price"] == "$1,000" and rows["clean"]["bedrooms"] == 3 and rows["clean"]["city"] == "b"
     assert rows["indexed"]["broker"] is None and rows["indexed"]["city"] == " y" and rows["indexed"]["bedrooms"] is None
