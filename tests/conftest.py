@@ -29,7 +29,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         work = tempfile.mkdtemp(prefix="tejado-test-")
-        session.conf.set("spark.checkpoint.dir", work)
         session.sparkContext.setCheckpointDir(work)
     yield session
 
