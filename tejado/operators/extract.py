@@ -51,7 +51,7 @@ def _arrow_card_type() -> pa.DataType:
     )
 
 
-def _parse_function(passthrough: tuple[str, ...]):
+def _parse_function(passthrough: tuple[str, ...], with_cards: bool):
     card_type = _arrow_card_type()
     names = ("row_no", "col_no") + CARD_FIELDS
 
@@ -63,7 +63,7 @@ def _parse_function(passthrough: tuple[str, ...]):
                 stop = min(start + PAGES_PER_BATCH, batch.num_rows)
                 has_grid, next_url, labels, cards = [], [], [], []
                 for i in range(start, stop):
-                    g, n, label, found = html_pages.read_page(htmls[i].as_py(), urls[i])
+                    g, n, label, found = html_pages.read_page(htmls[i].as_py(), urls[i], with_cards=with_cards)
                     has_grid.append(g)
                     next_url.append(n)
                     labels.append(label)
@@ -80,7 +80,7 @@ def _parse_function(passthrough: tuple[str, ...]):
     return parse
 
 
-def parse_pages(pages: DataFrame, *, min_partitions: int | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, *, min_partitions: int | None = None, with_cards: bool = True) -> DataFrame:
     """One row per page: its columns except html, plus has_grid, next_url, sort_label and cards.
 
     ``pages`` needs page_id, url and html. Other columns pass through the
@@ -88,7 +88,8 @@ def parse_pages(pages: DataFrame, *, min_partitions: int | None = None) -> DataF
     fewer partitions than the cluster has cores (a few large files) is spread
     round-robin first so the parse runs in parallel; a scan that already has
     enough partitions is not shuffled. Streams are passed as they are (the
-    caller decides how micro-batches are spread).
+    caller decides how micro-batches are spread). ``with_cards=False`` leaves
+    the card arrays empty, for jobs that only need the page facts.
     """
     spark = pages.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
@@ -98,7 +99,7 @@ def parse_pages(pages: DataFrame, *, min_partitions: int | None = None) -> DataF
     out_schema = T.StructType(
         [f for f in pages.schema.fields if f.name != "html"] + list(PARSED_PAGE.fields)
     )
-    return pages.mapInArrow(_parse_function(passthrough), out_schema)
+    return pages.mapInArrow(_parse_function(passthrough, with_cards), out_schema)
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:

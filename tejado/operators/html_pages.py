@@ -310,17 +310,18 @@ def read_card(card: Element, url: str | None) -> tuple:
     )
 
 
-def read_page(html: str | None, url: str | None):
+def read_page(html: str | None, url: str | None, *, with_cards: bool = True):
     """(has_grid, next_url, sort_label, cards) of one page.
 
     cards is a list of (row_no, col_no, title, rooms, price, type1, type2,
-    location, link, broker_alt); a page without the grid gives none.
+    location, link, broker_alt); a page without the grid gives none, and so
+    does ``with_cards=False`` (for jobs that only need the page facts).
     """
     root = parse_html(html or "")
     listing = find_first(root, ident="listing")
     grid = select_first(listing, GRID)
     cards = []
-    if grid is not None:
+    if grid is not None and with_cards:
         for col_no, column_path in COLUMNS:
             column = select_first(grid, column_path)
             if column is None:

@@ -44,7 +44,7 @@ BASIC_COLUMNS = ("crawl_id", "page_seq", "row_no", "col_no", "title", "rooms", "
 PAIRED_COLUMNS = ("crawl_id", "row_no", "col_no", "type", "broker", "title", "rooms", "price", "location", "link")
 
 
-def parse_page_table(pages: DataFrame, path: str | None = None) -> DataFrame:
+def parse_page_table(pages: DataFrame, path: str | None = None, *, with_cards: bool = True) -> DataFrame:
     """Pages parsed once and written as a Parquet table (no html column).
 
     Jobs read the parsed pages several times (walk steps, cards, flags); the
@@ -54,12 +54,12 @@ def parse_page_table(pages: DataFrame, path: str | None = None) -> DataFrame:
     spark = pages.sparkSession
     path = path or session.run_dir(spark, "parsed_pages")
     pages = pages.select("page_id", "crawl_id", "page_no", "url", "fetched_at", "html")
-    return save_table(extract.parse_pages(pages), path)
+    return save_table(extract.parse_pages(pages, with_cards=with_cards), path)
 
 
-def parsed_pages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every stored page parsed once and checkpointed (no html column)."""
-    return parse_page_table(read_table(spark, table_dir, "listing_pages"))
+def parsed_pages(spark: SparkSession, table_dir: str, *, with_cards: bool = True) -> DataFrame:
+    """Every stored page parsed once and written as a table (no html column)."""
+    return parse_page_table(read_table(spark, table_dir, "listing_pages"), with_cards=with_cards)
 
 
 def walk(parsed: DataFrame, max_pages: int | None = PAGE_LIMIT):
@@ -77,19 +77,19 @@ def walked_cards(parsed: DataFrame, visited: DataFrame) -> DataFrame:
 
 def follow_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each crawl's walk along next links, at most three pages."""
-    visited, _ = walk(parsed_pages(spark, table_dir), PAGE_LIMIT)
+    visited, _ = walk(parsed_pages(spark, table_dir, with_cards=False), PAGE_LIMIT)
     return visited
 
 
 def crawl_reachability(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each crawl's walk to the end of its chain, with no page limit."""
-    visited, _ = walk(parsed_pages(spark, table_dir), None)
+    visited, _ = walk(parsed_pages(spark, table_dir, with_cards=False), None)
     return visited
 
 
 def broken_page_chains(spark: SparkSession, table_dir: str) -> DataFrame:
     """Crawls whose chain loops, points to a missing page, or leaves stored pages unreached."""
-    parsed = parsed_pages(spark, table_dir)
+    parsed = parsed_pages(spark, table_dir, with_cards=False)
     _, ends = walk(parsed, None)
     stored = parsed.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("_stored"))
     return (

@@ -29,10 +29,11 @@ def scan_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     return pages.select("page_id", "crawl_id", "page_no", "url", "fetched_at", "status_code", "html")
 
 
-def parsed_pages(spark: SparkSession, table_dir: str, *extra: str) -> DataFrame:
+def parsed_pages(spark: SparkSession, table_dir: str, *extra: str, with_cards: bool = True) -> DataFrame:
     """Every stored page parsed once: page columns plus has_grid, next_url, sort_label and cards."""
     pages = read_table(spark, table_dir, "listing_pages")
-    return extract.parse_pages(pages.select("page_id", "crawl_id", "page_no", "url", *extra, "html"))
+    return extract.parse_pages(pages.select("page_id", "crawl_id", "page_no", "url", *extra, "html"),
+                               with_cards=with_cards)
 
 
 def is_newest_first(label="sort_label"):
@@ -76,17 +77,18 @@ def extract_cards_all_pages(spark: SparkSession, table_dir: str, output_path: st
 
 def extract_next_link(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each page's next-page link, resolved against the page url; NULL on the last page."""
-    return parsed_pages(spark, table_dir).select("page_id", "crawl_id", "url", "next_url")
+    return parsed_pages(spark, table_dir, with_cards=False).select("page_id", "crawl_id", "url", "next_url")
 
 
 def extract_sort_label(spark: SparkSession, table_dir: str) -> DataFrame:
     """The selected entry of each page's sort menu."""
-    return parsed_pages(spark, table_dir).select("page_id", "sort_label")
+    return parsed_pages(spark, table_dir, with_cards=False).select("page_id", "sort_label")
 
 
 def check_sort_order(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each page's sort label and whether it is the newest-first order."""
-    return parsed_pages(spark, table_dir).select("page_id", "sort_label", is_newest_first().alias("is_newest_first"))
+    parsed = parsed_pages(spark, table_dir, with_cards=False)
+    return parsed.select("page_id", "sort_label", is_newest_first().alias("is_newest_first"))
 
 
 def page_card_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def document_last_modified(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def page_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per page: next link, sort label, newest-first flag and Last-Modified (raw and as a time)."""
-    parsed = parsed_pages(spark, table_dir, "fetched_at", "headers")
+    parsed = parsed_pages(spark, table_dir, "fetched_at", "headers", with_cards=False)
     return with_page_times(parsed).select(
         "crawl_id", "page_id", "url", "next_url", "sort_label",
         is_newest_first().alias("is_newest_first"), "last_modified_header", "last_modified",

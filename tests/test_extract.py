@@ -165,3 +165,11 @@ def test_unclosed_cells_and_rows():
     rows = [c for c in table.children if isinstance(c, html_pages.Element)]
     assert [len([d for d in r.children if isinstance(d, html_pages.Element)]) for r in rows] == [2, 1]
     assert html_pages.find_first(root, tag="span") in root.children
+
+
+def test_facts_only_parse_matches_full_parse():
+    cards = {(r, c): full_card(r * 2 + c) for r in range(1, 16) for c in (1, 2)}
+    html = page_html(cards, next_href="?pg=2", selected=1)
+    full = read(html)
+    facts = html_pages.read_page(html, BASE, with_cards=False)
+    assert facts == (full[0], full[1], full[2], [])
