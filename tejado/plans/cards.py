@@ -211,3 +211,69 @@ def cards_to_clean_listings(spark: SparkSession, table_dir: str, output_path: st
     """Clean the card table into final-profile listings and save them, replacing the previous table."""
     path = output_path or session.stable_dir(spark, "clean_listings", table_dir)
     return save_table(clean_card_listings(_cards(spark, table_dir)), path)
+
+
+# -- single steps of the rules above, one row per card --------------------------
+
+def default_broker(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Logo text, or 'No Broker' for a card without a logo (before the multiple-seller rule)."""
+    broker = F.coalesce(F.col("broker_alt"), F.lit(text.NO_BROKER))
+    return _unique(spark, table_dir, "broker_alt").select(*SLOT, broker.alias("broker"))
+
+
+def flag_multiple_sellers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether a card's link is a multiple-seller group (case-sensitive 'MultipleSellers')."""
+    flag = F.coalesce(F.instr("link", text.MULTIPLE_SELLERS_LINK) > 0, F.lit(False))
+    return _unique(spark, table_dir, "link").select(*SLOT, "link", flag.alias("multiple_sellers"))
+
+
+def broker_cut_suffix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Logo text cut from its first hyphen (and the whitespace before it) to the end of the line."""
+    cut = F.regexp_replace("broker_alt", text.BROKER_DASH, "$1")
+    return _unique(spark, table_dir, "broker_alt").select(*SLOT, cut.alias("broker"))
+
+
+def broker_drop_number(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Logo text without any '#<digits>' (and the whitespace before it)."""
+    dropped = F.regexp_replace("broker_alt", text.BROKER_NUM, "")
+    return _unique(spark, table_dir, "broker_alt").select(*SLOT, dropped.alias("broker"))
+
+
+def broker_drop_license(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Logo text without any lower-case 'lic. <digits>' (and the whitespace before it)."""
+    dropped = F.regexp_replace("broker_alt", text.BROKER_LIC, "")
+    return _unique(spark, table_dir, "broker_alt").select(*SLOT, dropped.alias("broker"))
+
+
+def broker_drop_site_name(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Logo text without the site token, then stripped."""
+    dropped = text.strip_unicode(F.replace(F.col("broker_alt"), F.lit(text.SITE_TOKEN), F.lit("")))
+    return _unique(spark, table_dir, "broker_alt").select(*SLOT, dropped.alias("broker"))
+
+
+def fill_location(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Location text with NULL read as ''."""
+    return _unique(spark, table_dir, "location").select(*SLOT, F.coalesce("location", F.lit("")).alias("location"))
+
+
+def fill_room_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Room counts as read (NULL when the rooms text does not match) and with unknown as 0."""
+    raw_beds = F.regexp_extract("rooms", text.ROOMS, 1).try_cast("int")
+    raw_baths = F.regexp_extract("rooms", text.ROOMS, 2).try_cast("int")
+    known = raw_beds.isNotNull() & raw_baths.isNotNull()
+    beds, baths = text.parse_rooms("rooms")
+    return _unique(spark, table_dir, "rooms").select(
+        *SLOT, F.when(known, raw_beds).alias("bedrooms_read"), F.when(known, raw_baths).alias("bathrooms_read"),
+        beds.alias("bedrooms"), baths.alias("bathrooms"),
+    )
+
+
+def strip_text(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Logo text and location with leading and trailing Unicode whitespace removed."""
+    return _unique(spark, table_dir, "broker_alt", "location").select(
+        *SLOT, text.strip_unicode("broker_alt").alias("broker"), text.strip_unicode("location").alias("location"))
+
+
+def drop_null_city(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Kept listings that have a non-empty city: the rows the city summary groups."""
+    return summ.with_city(_listings(spark, table_dir)).select(*SLOT, "city")

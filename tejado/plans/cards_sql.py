@@ -167,3 +167,36 @@ SELECT crawl_id, page_id, page_no, row_no, col_no, title, rooms, price,
   {clean_broker_expr(ASSIGNED_BROKER)} AS broker,
   {BEDROOMS} AS bedrooms, {BATHROOMS} AS bathrooms, {NEIGHBORHOOD} AS neighborhood, {CITY} AS city
 FROM ({UNIQUE_CARDS}) WHERE {COMPLETE}"""
+
+DEFAULT_BROKER_SQL = f"SELECT {SLOT}, coalesce(broker_alt, 'No Broker') AS broker FROM ({UNIQUE_CARDS})"
+
+FLAG_MULTIPLE_SELLERS_SQL = f"""
+SELECT {SLOT}, link, coalesce(strpos(link, 'MultipleSellers') > 0, false) AS multiple_sellers
+FROM ({UNIQUE_CARDS})"""
+
+BROKER_CUT_SUFFIX_SQL = f"""
+SELECT {SLOT}, regexp_replace(broker_alt, '(?s)^(.*?){WS}*-[^\\n]*', '\\1') AS broker FROM ({UNIQUE_CARDS})"""
+
+BROKER_DROP_NUMBER_SQL = f"""
+SELECT {SLOT}, regexp_replace(broker_alt, '{WS}*#\\p{{Nd}}+', '', 'g') AS broker FROM ({UNIQUE_CARDS})"""
+
+BROKER_DROP_LICENSE_SQL = f"""
+SELECT {SLOT}, regexp_replace(broker_alt, '{WS}*lic\\.{WS}*\\p{{Nd}}+', '', 'g') AS broker FROM ({UNIQUE_CARDS})"""
+
+BROKER_DROP_SITE_NAME_SQL = f"""
+SELECT {SLOT}, {_strip("replace(broker_alt, 'ListadosOnline', '')")} AS broker FROM ({UNIQUE_CARDS})"""
+
+FILL_LOCATION_SQL = f"SELECT {SLOT}, coalesce(location, '') AS location FROM ({UNIQUE_CARDS})"
+
+_B = f"TRY_CAST(regexp_extract(rooms, '{ROOMS_RE}', 1) AS INTEGER)"
+_C = f"TRY_CAST(regexp_extract(rooms, '{ROOMS_RE}', 2) AS INTEGER)"
+FILL_ROOM_COUNTS_SQL = f"""
+SELECT {SLOT},
+  CASE WHEN {_B} IS NOT NULL AND {_C} IS NOT NULL THEN {_B} END AS bedrooms_read,
+  CASE WHEN {_B} IS NOT NULL AND {_C} IS NOT NULL THEN {_C} END AS bathrooms_read,
+  {BEDROOMS} AS bedrooms, {BATHROOMS} AS bathrooms
+FROM ({UNIQUE_CARDS})"""
+
+STRIP_TEXT_SQL = f"SELECT {SLOT}, {_strip('broker_alt')} AS broker, {_strip('location')} AS location FROM ({UNIQUE_CARDS})"
+
+DROP_NULL_CITY_SQL = f"{LISTINGS} SELECT {SLOT}, city FROM listings WHERE city IS NOT NULL AND city <> ''"

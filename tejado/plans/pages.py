@@ -138,3 +138,14 @@ def page_freshness_job(spark: SparkSession, table_dir: str, output_path: str | N
     """Per page, the facts a crawler reads, saved as the page-facts table."""
     path = output_path or session.stable_dir(spark, "page_facts", table_dir)
     return save_table(page_facts(spark, table_dir), path)
+
+
+def append_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cards of every stored page followed by the collected card table, matched by column name.
+
+    Nothing is de-duplicated: a slot delivered twice, or a listing on two
+    pages, appears each time. ``source`` tells where a row came from.
+    """
+    extracted = _cards(spark, table_dir).select(*card_ops.CARD_COLUMNS).withColumn("source", F.lit("pages"))
+    collected = read_table(spark, table_dir, "scraped_cards").select(*card_ops.CARD_COLUMNS)
+    return extracted.unionByName(collected.withColumn("source", F.lit("card_table")))

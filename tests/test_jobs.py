@@ -42,3 +42,13 @@ def test_dashboard_matches_python_csv(spark):
                 for i, c in enumerate(ordered)]
     got = exports.city_dashboard_job(spark, d).collect()
     assert as_rows(got) == as_rows(expected)
+
+
+def test_append_pages_keeps_every_row(spark):
+    from tejado.plans import pages
+
+    d = table_dir("odd")
+    both = pages.append_pages(spark, d)
+    counts = {r["source"]: r["count"] for r in both.groupBy("source").count().collect()}
+    assert counts["card_table"] == spark.read.parquet(f"{d}/scraped_cards.parquet").count()
+    assert counts["pages"] == pages.explode_cards(spark, d).count()
