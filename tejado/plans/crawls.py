@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tejado import schemas, session
 from tejado.operators import cards as card_ops
+from tejado.functions import text as text_rules
 from tejado.operators import crawl, csv_render, extract
 from tejado.plans.output import save_table
 from tejado.plans.pages import is_newest_first
@@ -288,3 +289,53 @@ def crawl_run_report(spark: SparkSession, table_dir: str) -> DataFrame:
             F.coalesce("cards_kept", F.lit(0)).cast("bigint").alias("cards_kept"),
         )
     )
+
+
+# -- records in each profile's layout --------------------------------------------
+
+# Record keys of each collector profile, in the order the collector writes them.
+PROFILE_KEYS = {
+    "paired": ("Type", "Broker", "Title", "Rooms", "Price", "Location", "Link"),
+    "basic": ("Title", "Rooms", "Price", "Type", "Location", "Link"),
+    "final": ("Title", "Rooms", "Price", "Type", "Location", "Link", "Broker"),
+}
+_KEY_COLUMN = {"Type": "type", "Broker": "broker", "Title": "title", "Rooms": "rooms", "Price": "price",
+               "Location": "location", "Link": "link"}
+
+
+def _payload(profile: str):
+    fields = [F.col(_KEY_COLUMN[k]).alias(k) for k in PROFILE_KEYS[profile]]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def profile_records(parsed: DataFrame, runs: DataFrame, *, max_pages: int = PAGE_LIMIT) -> DataFrame:
+    """Walked cards of every crawl as records of its profile: crawl_id, profile, page_seq, row_no, col_no, payload.
+
+    final: kept cards of the walk, type with the right-hand second label, broker as assigned;
+    basic: kept cards of the walk, first type label, no broker;
+    paired: the first page only, all or nothing, type and broker decided per grid row.
+    """
+    profiles = runs.select("crawl_id", "profile")
+    walked = walked_pages(parsed, max_pages=max_pages).join(profiles, "crawl_id")
+    cards = walked.select("crawl_id", "profile", "page_seq", "page_id", F.inline("cards"))
+    kept = card_ops.drop_incomplete_cards(cards)
+    final = kept.where(F.col("profile") == "final").withColumns({
+        "type": text_rules.combine_types("type1", "type2", "col_no"),
+        "broker": text_rules.assign_broker("link", "broker_alt"),
+    }).withColumn("payload", _payload("final"))
+    basic = kept.where(F.col("profile") == "basic").withColumn("type", F.col("type1")).withColumn(
+        "payload", _payload("basic"))
+    firsts = crawl.start_pages(parsed.select("crawl_id", "page_id", "fetched_at")).join(profiles, "crawl_id")
+    first_cards = extract.explode_cards(
+        firsts.where(F.col("profile") == "paired").join(parsed.select("page_id", "cards"), "page_id"))
+    passed = card_ops.page_completeness(first_cards).where(F.col("complete")).select("page_id")
+    paired = card_ops.paired_fallback(first_cards.join(passed, "page_id")).withColumns({
+        "profile": F.lit("paired"), "page_seq": F.lit(1), "payload": _payload("paired")})
+    cols = ("crawl_id", "profile", "page_seq", "row_no", "col_no", "payload")
+    return final.select(*cols).unionByName(basic.select(*cols)).unionByName(paired.select(*cols))
+
+
+def project_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each crawl's walked cards laid out as its collector profile's records (JSON, keys in profile order)."""
+    runs = read_table(spark, table_dir, "crawl_runs")
+    return profile_records(parsed_pages(spark, table_dir), runs)

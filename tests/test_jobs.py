@@ -52,3 +52,29 @@ def test_append_pages_keeps_every_row(spark):
     counts = {r["source"]: r["count"] for r in both.groupBy("source").count().collect()}
     assert counts["card_table"] == spark.read.parquet(f"{d}/scraped_cards.parquet").count()
     assert counts["pages"] == pages.explode_cards(spark, d).count()
+
+
+def test_profile_records_read_back_as_the_jobs(spark):
+    from pyspark.sql import functions as F
+
+    from tejado.sources import records as rec
+
+    d = table_dir("sf0.01")
+    recs = crawls.project_profile(spark, d)
+    recs = recs.withColumn("record_id", F.xxhash64("crawl_id", "page_seq", "row_no", "col_no"))
+    recs = recs.withColumns({"page_no": F.lit(1), "collected_at": F.current_timestamp()})
+    table = rec.records_table(rec.parse_payloads(recs))
+    assert table.count() == recs.count()
+    runs = {r["crawl_id"]: r["profile"] for r in spark.read.parquet(f"{d}/crawl_runs.parquet").collect()}
+    final = crawls.listings_final_job(spark, d).collect()
+    basic = crawls.listings_basic_job(spark, d).collect()
+    paired = crawls.listings_paired_job(spark, d).collect()
+    key = ("crawl_id", "page_seq", "row_no", "col_no")
+    got = {tuple(r[k] for k in key): r for r in table.collect()}
+    for r in final:
+        if runs.get(r["crawl_id"]) == "final":
+            g = got[tuple(r[k] for k in key)]
+            assert (g["title"], g["location"], g["link"]) == (r["title"], r["location"], r["link"])
+    assert sum(1 for r in basic if runs.get(r["crawl_id"]) == "basic") == table.where("profile = 'basic'").count()
+    assert sum(1 for r in paired if runs.get(r["crawl_id"]) == "paired") == table.where("profile = 'paired'").count()
+    assert table.where("profile = 'basic' AND broker IS NOT NULL").count() == 0
