@@ -80,9 +80,9 @@ def holdout_accuracy(listings: DataFrame, fraction: float = HOLDOUT_FRACTION) ->
     model = price_pipeline().fit(train)
     scored = model.transform(test)
     city_mean = train.groupBy("city").agg(F.avg("log_price").alias("_city_mean"))
-    overall = train.agg(F.avg("log_price").alias("_all_mean"))
-    scored = scored.join(city_mean, "city", "left").crossJoin(F.broadcast(overall))
-    base = F.coalesce("_city_mean", "_all_mean")
+    overall = train.agg(F.avg("log_price")).first()[0]
+    scored = scored.join(city_mean, "city", "left")
+    base = F.coalesce(F.col("_city_mean"), F.lit(overall))
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("log_estimate") - F.col("log_price"))).alias("model_mae_log"),
