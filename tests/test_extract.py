@@ -1,6 +1,7 @@
 """Extraction from made-up pages: every card field, page facts and odd page shapes."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tejado.operators import extract, html_pages
@@ -173,3 +174,13 @@ def test_facts_only_parse_matches_full_parse():
     full = read(html)
     facts = html_pages.read_page(html, BASE, with_cards=False)
     assert facts == (full[0], full[1], full[2], [])
+
+
+def test_arbitrary_web_pages_give_no_cards(spark):
+    from conftest import table_dir
+
+    web = spark.read.parquet(f"{table_dir('sf0.01')}/pages.parquet").select(
+        "page_id", F.lit(0).cast("bigint").alias("crawl_id"), F.lit(None).cast("int").alias("page_no"), "url", "html")
+    parsed = extract.parse_pages(web)
+    assert parsed.count() == web.count()
+    assert parsed.where("size(cards) > 0 OR has_grid").count() == 0
