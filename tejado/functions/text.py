@@ -114,3 +114,19 @@ def parse_price(c) -> Column:
     """
     rest = strip_unicode(F.regexp_replace(_col(c), r"[$,]", ""))
     return F.when(rest.rlike(PRICE_NUMBER), rest.try_cast("decimal(18,2)"))
+
+
+# Accented letters of Spanish place names and their plain forms, in matching order.
+ACCENTED = "ÁÉÍÓÚÜÑáéíóúüñ"
+PLAIN = "AEIOUUNaeiouun"
+
+
+def place_key(c) -> Column:
+    """A loose key for a place name: combining marks removed, accents folded, case and spacing ignored.
+
+    Only for finding spellings of one place; summaries still group by exact code points.
+    """
+    s = F.regexp_replace(_col(c), r"\p{M}", "")
+    s = F.translate(s, ACCENTED, PLAIN)
+    s = F.regexp_replace(strip_unicode(s), r"(?U)\s+", " ")
+    return F.lower(s)

@@ -277,3 +277,19 @@ def strip_text(spark: SparkSession, table_dir: str) -> DataFrame:
 def drop_null_city(spark: SparkSession, table_dir: str) -> DataFrame:
     """Kept listings that have a non-empty city: the rows the city summary groups."""
     return summ.with_city(_listings(spark, table_dir)).select(*SLOT, "city")
+
+
+def city_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cities that differ only by case, accents (precomposed or decomposed) or spacing.
+
+    One row per spelling of a place that has two or more spellings, with the
+    spelling's listing count; the summaries keep them apart, this report shows
+    how much that splits one place.
+    """
+    per_city = summ.count_by_city(_listings(spark, table_dir)).withColumn("place_key", text.place_key("city"))
+    spellings = per_city.groupBy("place_key").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("properties_sold").alias("place_listings"))
+    return (
+        per_city.join(spellings.where(F.col("spellings") >= 2), "place_key")
+        .select("place_key", "city", "properties_sold", "spellings", "place_listings")
+    )
