@@ -7,11 +7,12 @@ at a link back to a page already visited, or after ``max_pages`` pages.
 
 Each step is an equi-join of one row per crawl in flight with the link table
 (one row per page); no task ever holds a whole crawl. With a page limit k the
-walk is one lazy plan of k joins that carries the path as k columns. Without a
-limit, each step is written with ``checkpoint()`` (so the next step reads
-files, not a growing lineage), a join against the pages visited so far detects
-cycles, and the loop ends when no crawl is still moving; the number of steps
-equals the longest chain.
+walk is one lazy plan of k joins that carries the path as k columns, so a link
+back into the path is seen without a join. Without a limit the walk runs in
+chunks of ``CHUNK`` pages: each chunk is such a plan, one semi-join finds the
+first page of the chunk already visited in an earlier chunk, and the chunk is
+written with ``checkpoint()`` so the next one reads files, not a growing
+lineage. The number of iterations is the longest chain divided by ``CHUNK``.
 """
 
 from __future__ import annotations
