@@ -1,16 +1,18 @@
 """Crawl jobs: walk each crawl's stored pages and turn the walked pages into listings.
 
-Pages are parsed once per job and the parsed table is checkpointed, because the
-walk and the card extraction both read it several times. Everything after the
-parse is native Spark.
+Pages are parsed once per job and the parsed pages are written as a Parquet
+table in a per-run folder, because the walk and the card extraction both read
+them several times. Everything after the parse is native Spark.
 
 Saved outputs go under ``output_dir`` (by default a folder under the
 session's work folder keyed by the input folder):
 
 * ``listings/``      the job's listings table
 * ``csv/crawl_id=N/`` one CSV file per crawl, replaced when the crawl is rerun
+* ``csv_lines/``     the same files as (crawl_id, line_no, line) rows
 * ``flagged_pages/`` walked pages whose sort menu is not newest first
 * ``card_counts/``   cards found, kept and dropped per crawl
+* ``failed_crawls/`` (paired job) crawls whose first page fails the check
 """
 
 from __future__ import annotations
