@@ -8,7 +8,7 @@ the rule on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejado import session
@@ -293,3 +293,28 @@ def city_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
         per_city.join(spellings.where(F.col("spellings") >= 2), "place_key")
         .select("place_key", "city", "properties_sold", "spellings", "place_listings")
     )
+
+
+def listing_price_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each change of a listing's price between consecutive crawls that show it with a price.
+
+    A listing is a link. Per (link, crawl) the lowest parsed price of its kept
+    slots and the time the crawl first showed it are taken (one row per link and
+    crawl, partial-aggregated), then each link's crawls are ordered by that time
+    (ties: crawl_id) and compared with the crawl before. The window holds one row
+    per crawl that shows the link, never the link's card rows.
+    """
+    kept = card_ops.kept_slots(_cards(spark, table_dir), "crawl_id", "link", "price", "scraped_at")
+    priced = kept.withColumn("price_usd", text.parse_price("price")).where(F.col("price_usd").isNotNull())
+    seen = priced.groupBy("link", "crawl_id").agg(
+        F.min("scraped_at").alias("seen_at"), F.min("price_usd").alias("price_usd"))
+    order = Window.partitionBy("link").orderBy("seen_at", "crawl_id")
+    with_prev = seen.withColumns({
+        "previous_crawl_id": F.lag("crawl_id").over(order),
+        "previous_price": F.lag("price_usd").over(order),
+    })
+    return (
+        with_prev.where(F.col("previous_price").isNotNull() & (F.col("price_usd") != F.col("previous_price")))
+        .select("link", "crawl_id", "seen_at", "price_usd", "previous_crawl_id", "previous_price",
+                (F.col("price_usd") - F.col("previous_price")).alias("change"))
+    )

@@ -7,7 +7,7 @@ import duckdb
 from tejado.functions import text
 from tejado.plans import crawls, exports, snapshot
 
-from conftest import as_rows, table_dir
+from conftest import as_rows, duck_for, table_dir
 from test_csv import reference_records
 
 
@@ -78,3 +78,27 @@ def test_profile_records_read_back_as_the_jobs(spark):
     assert sum(1 for r in basic if runs.get(r["crawl_id"]) == "basic") == table.where("profile = 'basic'").count()
     assert sum(1 for r in paired if runs.get(r["crawl_id"]) == "paired") == table.where("profile = 'paired'").count()
     assert table.where("profile = 'basic' AND broker IS NOT NULL").count() == 0
+
+
+def test_price_changes_match_a_python_walk_over_crawls(spark):
+    from decimal import Decimal
+
+    from tejado.plans import cards, cards_sql
+
+    d = table_dir("sf0.1")
+    con = duck_for(d)
+    rows = con.execute(f"""{cards_sql.LISTINGS}
+        SELECT link, crawl_id, min(scraped_at), min(price_usd) FROM listings
+        WHERE price_usd IS NOT NULL GROUP BY link, crawl_id""").fetchall()
+    by_link = {}
+    for link, crawl_id, at, price in rows:
+        by_link.setdefault(link, []).append((at, crawl_id, price))
+    expected = []
+    for link, seen in by_link.items():
+        seen.sort()
+        for (_, prev_crawl, prev_price), (at, crawl_id, price) in zip(seen, seen[1:]):
+            if price != prev_price:
+                expected.append((link, crawl_id, prev_crawl, Decimal(price) - Decimal(prev_price)))
+    got = [(r["link"], r["crawl_id"], r["previous_crawl_id"], r["change"])
+           for r in cards.listing_price_changes(spark, d).collect()]
+    assert expected and as_rows(got) == as_rows(expected)
