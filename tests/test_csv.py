@@ -148,3 +148,18 @@ def test_listing_files_on_disk(spark):
     rows = {r["layout"]: r for r in exports.read_listing_files(spark, folder).collect()}
     assert rows["clean"]["price"] == "$1,000" and rows["clean"]["bedrooms"] == 3 and rows["clean"]["city"] == "b"
     assert rows["indexed"]["broker"] is None and rows["indexed"]["city"] == " y" and rows["indexed"]["bedrooms"] is None
+
+
+def test_a_crawls_file_replaces_only_that_crawls_file(spark):
+    import tempfile
+
+    from tejado.operators import csv_render
+
+    out = tempfile.mkdtemp(prefix="tejado-replace-") + "/csv"
+    schema = "crawl_id bigint, line_no int, line string"
+    first = spark.createDataFrame([(1, 1, "h"), (1, 2, "old one"), (2, 1, "h"), (2, 2, "old two")], schema)
+    second = spark.createDataFrame([(2, 1, "h"), (2, 2, "new two"), (3, 1, "h"), (3, 2, "new three")], schema)
+    csv_render.write_csv_files(first, out)
+    csv_render.write_csv_files(second, out)
+    files = {r["crawl_id"]: r["value"] for r in spark.read.option("wholetext", True).text(out).collect()}
+    assert files == {1: "h\nold one\n", 2: "h\nnew two\n", 3: "h\nnew three\n"}
