@@ -161,5 +161,5 @@ def test_a_crawls_file_replaces_only_that_crawls_file(spark):
     second = spark.createDataFrame([(2, 1, "h"), (2, 2, "new two"), (3, 1, "h"), (3, 2, "new three")], schema)
     csv_render.write_csv_files(first, out)
     csv_render.write_csv_files(second, out)
-    files = {r["crawl_id"]: r["value"] for r in spark.read.option("wholetext", True).text(out).collect()}
+    files = {r["crawl_id"]: r["value"] for r in spark.read.text(out, wholetext=True).collect()}
     assert files == {1: "h\nold one\n", 2: "h\nnew two\n", 3: "h\nnew three\n"}
