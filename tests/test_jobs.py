@@ -102,3 +102,27 @@ def test_price_changes_match_a_python_walk_over_crawls(spark):
     got = [(r["link"], r["crawl_id"], r["previous_crawl_id"], r["change"])
            for r in cards.listing_price_changes(spark, d).collect()]
     assert expected and as_rows(got) == as_rows(expected)
+
+
+def test_approximate_city_figures_within_their_bounds(spark):
+    from tejado.plans import cards, cards_sql
+
+    d = table_dir("sf0.1")
+    con = duck_for(d)
+    exact = dict(con.execute(f"""{cards_sql.LISTINGS}
+        SELECT city, count(DISTINCT link) FROM listings WHERE city IS NOT NULL AND city <> '' GROUP BY city""").fetchall())
+    approx = {r["city"]: r["distinct_links"] for r in cards.approx_distinct_listings_by_city(spark, d).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[c] - n) <= 0.05 * n for c, n in exact.items())
+
+    prices = {}
+    for city, p in con.execute(f"""{cards_sql.LISTINGS}
+            SELECT city, CAST(price_usd AS DOUBLE) FROM listings
+            WHERE city IS NOT NULL AND city <> '' AND price_usd IS NOT NULL""").fetchall():
+        prices.setdefault(city, []).append(p)
+    medians = {r["city"]: r for r in cards.approx_median_price_by_city(spark, d).collect()}
+    assert set(medians) == set(prices)
+    for city, ps in prices.items():
+        v, n = medians[city]["median_price"], len(ps)
+        assert medians[city]["priced"] == n
+        assert sum(p <= v for p in ps) >= 0.49 * n and sum(p >= v for p in ps) >= 0.49 * n
