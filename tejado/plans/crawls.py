@@ -165,7 +165,8 @@ def run_final_job(spark: SparkSession, table_dir: str, output_dir: str | None =
     listings = save_table(listings, f"{out}/listings")
     flagged = save_table(flagged, f"{out}/flagged_pages")
     counts = save_table(counts, f"{out}/card_counts")
-    lines = csv_render.render_csv_lines(listings, schemas.CLEAN_CSV_COLUMNS)
+    bound = max_pages * card_ops.SLOTS_PER_PAGE
+    lines = csv_render.render_csv_lines(listings, schemas.CLEAN_CSV_COLUMNS, max_rows_per_group=bound)
     lines = save_table(lines, f"{out}/csv_lines")
     csv_render.write_csv_files(lines, f"{out}/csv")
     return FinalJobOutput(listings, lines, flagged, counts, out)
@@ -208,7 +209,9 @@ def run_basic_job(spark: SparkSession, table_dir: str, output_dir: str | None =
     out = output_dir or session.stable_dir(spark, "listings_basic", table_dir)
     parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"))
     listings = save_table(basic_listings(parsed, max_pages=max_pages), f"{out}/listings")
-    lines = save_table(csv_render.render_csv_lines(listings, schemas.RAW_CSV_COLUMNS), f"{out}/csv_lines")
+    bound = max_pages * card_ops.SLOTS_PER_PAGE
+    lines = csv_render.render_csv_lines(listings, schemas.RAW_CSV_COLUMNS, max_rows_per_group=bound)
+    lines = save_table(lines, f"{out}/csv_lines")
     csv_render.write_csv_files(lines, f"{out}/csv")
     return BasicJobOutput(listings, lines, out)
 
