@@ -126,3 +126,14 @@ def test_approximate_city_figures_within_their_bounds(spark):
         v, n = medians[city]["median_price"], len(ps)
         assert medians[city]["priced"] == n
         assert sum(p <= v for p in ps) >= 0.49 * n and sum(p >= v for p in ps) >= 0.49 * n
+
+
+def test_newest_only_is_the_main_job_without_flagged_pages(spark):
+    d = table_dir("sf0.1")
+    main = crawls.run_final_job(spark, d, tempfile.mkdtemp(prefix="tejado-main-"))
+    strict = crawls.run_final_job(spark, d, tempfile.mkdtemp(prefix="tejado-strict-"), require_newest=True)
+    flagged = {r["page_id"] for r in main.flagged_pages.collect()}
+    assert flagged
+    expected = [r for r in main.listings.collect() if r["page_id"] not in flagged]
+    assert as_rows(strict.listings.collect()) == as_rows(expected)
+    assert as_rows(strict.flagged_pages.collect()) == as_rows(main.flagged_pages.collect())
