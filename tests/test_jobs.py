@@ -137,3 +137,20 @@ def test_newest_only_is_the_main_job_without_flagged_pages(spark):
     expected = [r for r in main.listings.collect() if r["page_id"] not in flagged]
     assert as_rows(strict.listings.collect()) == as_rows(expected)
     assert as_rows(strict.flagged_pages.collect()) == as_rows(main.flagged_pages.collect())
+
+
+def test_both_columns_add_the_second_type_label(spark):
+    import re
+
+    from tejado.plans import pages
+
+    d = table_dir("sf0.01")
+    out = crawls.run_final_job(spark, d, tempfile.mkdtemp(prefix="tejado-both-"), second_type="both")
+    raw = {(r["page_id"], r["row_no"], r["col_no"]): r for r in pages.extract_cards_all_pages(
+        spark, d, tempfile.mkdtemp(prefix="tejado-cards-")).collect()}
+    rows = out.listings.collect()
+    assert any(r["col_no"] == 1 and raw[(r["page_id"], r["row_no"], r["col_no"])]["type2"] is not None for r in rows)
+    for r in rows:
+        c = raw[(r["page_id"], r["row_no"], r["col_no"])]
+        combined = c["type1"] + " " + c["type2"] if c["type2"] is not None else c["type1"]
+        assert r["type"] == re.sub(r"^,\s*", "", combined, count=1)
