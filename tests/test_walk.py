@@ -142,3 +142,24 @@ def test_paired_job_against_first_pages(spark):
     assert {r["crawl_id"] for r in out.listings.collect()} == ok
     assert out.listings.count() == 30 * len(ok)
     assert {r["crawl_id"] for r in out.failed_crawls.collect()} == set(firsts) - ok
+
+
+def test_crawl_run_report_matches_brute_force(spark):
+    d = table_dir("sf0.1")
+    parsed = crawls.parsed_pages(spark, d)
+    facts = [tuple(r) for r in parsed.select("crawl_id", "page_id", "url", "fetched_at", "next_url").collect()]
+    cards_by_page = {r["page_id"]: r["cards"] for r in parsed.select("page_id", "cards").collect()}
+    visited, ends = brute_walk(facts, 3)
+    required = ("title", "rooms", "price", "type1", "location", "link")
+    found, kept = {}, {}
+    for cid, _, pid in visited:
+        cs = cards_by_page[pid]
+        found[cid] = found.get(cid, 0) + len(cs)
+        kept[cid] = kept.get(cid, 0) + sum(all(c[f] is not None for f in required) for c in cs)
+    end_of = {cid: (n, reason) for cid, n, reason in ends}
+    runs = [r["crawl_id"] for r in spark.read.parquet(f"{d}/crawl_runs.parquet").collect()]
+    expected = [
+        (cid, *(end_of.get(cid) or (0, crawl.NO_PAGES)), found.get(cid, 0), kept.get(cid, 0)) for cid in runs
+    ]
+    got = [tuple(r) for r in crawls.crawl_run_report(spark, d).collect()]
+    assert sorted(got) == sorted(expected)
