@@ -13,6 +13,8 @@ first and callers filter pages before calling it.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -21,7 +23,10 @@ from pyspark.sql import types as T
 
 from tejado.operators import html_pages
 
+# The parse runs in Python workers; ship this module and the page reader by value so
+# executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(html_pages)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CARD_FIELDS = ("title", "rooms", "price", "type1", "type2", "location", "link", "broker_alt")
 
