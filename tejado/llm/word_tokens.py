@@ -11,6 +11,7 @@ and the tokenizer sees only words that this worker has not met. Python's
 from __future__ import annotations
 
 import os
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,18 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words kept by one worker; beyond it the store starts anew. It changes speed, never ids.
-STORE_WORDS = 400_000
+STORE_WORDS = 1_000_000
 #: Words given to the tokenizer at once, which bounds the memory of its results.
 ENCODE_AT_ONCE = 20_000
-#: Bytes of text handled at once.
-SLICE_BYTES = 8_000_000
+#: Bytes of text handled at once (a longer text is handled alone).
+SLICE_BYTES = 16_000_000
+
+
+#: The character that stands for each byte in a byte-level vocabulary: printable Latin-1 ones for
+#: themselves, the others, in order, from U+0100.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = dict(zip(_PRINTABLE, _PRINTABLE)) | {
+    b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -39,6 +47,14 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def joined(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``at`` of ``values`` one after another, and the end of each with a leading 0."""
+    lengths = lengths[at]
+    ends = np.zeros(len(at) + 1, np.int32)  # a slice has fewer than 2^31 values
+    np.cumsum(lengths, out=ends[1:])
+    return values[np.repeat(starts[at] - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)], ends
+
+
 class WordTokens:
     """Encodes Arrow arrays of texts to one flat array of ids and the offsets of each text."""
 
@@ -57,47 +73,67 @@ class WordTokens:
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.lengths = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def _places(self, words: list[str]) -> np.ndarray:
         """Place of each word in the store; unknown words are encoded and added first."""
         if len(self.known) > STORE_WORDS:
             self._clear()
-        new = [w for w in words if w not in self.known]
+        known = self.known
+        new = list(dict.fromkeys(w for w in words if w not in known))
         lengths, flat = [self.lengths], [self.ids]
         for i in range(0, len(new), ENCODE_AT_ONCE):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new[i:i + ENCODE_AT_ONCE], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            flat.append(np.fromiter((x for ids in found for x in ids), np.int32))
+            count, ids = self._encode_words(new[i:i + ENCODE_AT_ONCE])
+            lengths.append(np.array(count, np.int32))
+            flat.append(np.array(ids, np.int32))
         if new:
-            first = len(self.known)
-            self.known.update(zip(new, range(first, first + len(new))))
+            known.update(zip(new, range(len(known), len(known) + len(new))))
             self.lengths, self.ids = np.concatenate(lengths), np.concatenate(flat)
-            self.starts = np.cumsum(self.lengths) - self.lengths
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+
+    def _encode_words(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """Number of ids of each word, and the ids in order.
+
+        A word of lower-case letters in composed form passes the tokenizer's
+        normaliser and split pattern unchanged, so it goes to the model directly.
+        """
+        tokenize, counts, ids = self.tokenizer.model.tokenize, [0] * len(words), []
+        plain = [w.isalpha() and w.islower() and (w.isascii() or is_normalized("NFC", w)) for w in words]
+        rest = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        for i, w in enumerate(words):
+            if plain[i]:
+                if not w.isascii():
+                    w = w.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                found = [t.id for t in tokenize(w)]
+            else:
+                found = next(rest).ids
+            counts[i] = len(found)
+            ids += found
+        return counts, ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text ``i`` has ids[offsets[i]:offsets[i + 1]]; a null text has none."""
-        texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-        texts = pc.replace_substring_regex(texts, r"([a-z0-9])([!-/:-@\[-`{-~])", r"\1 \2")
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = pc.replace_substring_regex(texts, r"([a-zA-Z0-9])([!-/:-@\[-`{-~])", r"\1 \2")
+        # Only after a step that makes a new array: on a slice, ascii_lower gives wrong offsets.
+        texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+        words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         at = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        lengths = self.lengths[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = joined(self.starts, self.lengths, self.ids, at)
         bounds = words.offsets.to_numpy().astype(np.int64)
-        return ids, ends[bounds - bounds[0]]
+        return ids, ends[bounds - bounds[0]].astype(np.int64)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text"):
-    """Parts of a batch with about SLICE_BYTES of text each, at least one row."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES):
+    """Parts of a batch with about ``size`` bytes of text each, at least one row."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(sizes, before + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop

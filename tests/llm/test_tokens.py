@@ -26,7 +26,8 @@ def crc(ids):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from("aB1 '.,!st\n\t́İΣ")), max_size=40)))
 def test_words_encode_like_whole_texts(texts):
-    ids, offsets = word_tokens.WordTokens.of(PATH).encode(pa.array(texts, pa.string()))
+    column = pa.array(["Before ", None, *texts], pa.string())[2:]
+    ids, offsets = word_tokens.WordTokens.of(PATH).encode(column)
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [ids_of(t) for t in texts]
 
 
