@@ -43,3 +43,8 @@ def in_fold(folds: int, fold: int) -> Column:
     A document without an id belongs to no fold and is never held out.
     """
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    """The schema of ``df`` with one more column."""
+    return T.StructType([*df.schema.fields, T.StructField(name, kind)])
