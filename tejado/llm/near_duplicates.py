@@ -140,6 +140,25 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(jaccard, "a bigint, b bigint, similarity double")
 
 
+def _spanning(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Places of links between components that are enough to connect what all links connect."""
+    _, first = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1, return_index=True)
+    top: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while (up := top.setdefault(x, x)) != x:
+            top[x] = x = top[up]
+        return x
+
+    needed = []
+    for i in first.tolist():
+        x, y = find(int(a[i])), find(int(b[i]))
+        if x != y:
+            top[x] = y
+            needed.append(i)
+    return needed
+
+
 def _links_across(similarity: float):
     def compare_block(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
@@ -160,8 +179,7 @@ def _links_across(similarity: float):
             holds[text[part], gram[part] - start] = 1
             both += holds @ holds.T
         a, b = np.nonzero((both >= similarity * (sizes[:, None] + sizes - both)) & (component[:, None] != component))
-        # One link of each text to each other group joins them.
-        _, one = np.unique(np.stack([a, component[b]]), axis=1, return_index=True)
+        one = _spanning(component[a], component[b])
         a, b = ids[a[one]], ids[b[one]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -169,7 +187,7 @@ def _links_across(similarity: float):
 
 
 def compare_blocks(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between texts of the same bucket and different components.
+    """Links (a, b) between texts of the same bucket and different components, as many as connect these.
 
     A bucket of n texts is dealt into n / BLOCK parts, and every two parts meet in one
     group, so no group grows with its bucket.
