@@ -25,7 +25,7 @@ from tejado.session import run_dir
 
 SECTION_END, PARAGRAPH_END = r"(?<=\n\n)", r"(?<=\n)"
 PHRASE = r"(?:\S++(?<![.,;:!?])\s++){0,7}+\S++"
-#: Stands for a missing document id: documents without one come first.
+#: Stands for a missing document id, so that documents without one come first.
 NO_ID = -(1 << 63)
 
 
@@ -118,12 +118,14 @@ def with_next(docs: DataFrame) -> DataFrame:
     its own length at most and the marks, is sent to it. Of several texts with the next id,
     the least is taken.
     """
-    docs = docs.select("doc_id", whole_text().alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("place"))
-    ranked = docs.withColumn("copy", F.row_number().over(Window.partitionBy("place").orderBy("text")))
-    sent = ranked.where("copy = 1").join(_neighbours(docs), "place").select(
+    docs = docs.select(whole_text().alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("place"))
+    # Both sides of the join read one exchange of the texts. That needs the same columns on both sides, and no
+    # row number: a limit on one would be pushed below the exchange.
+    ranked = docs.withColumn("is_least", F.lag("place").over(Window.partitionBy("place").orderBy("text")).isNull())
+    sent = ranked.where("is_least").join(_neighbours(docs), "place").select(
         F.col("previous").alias("place"), F.expr("substring(text, 1, previous_n div 4)").alias("next_start"), tree(F.col("text")).alias("next_tree"))
     sent = sent.select("place", "next_start", root(F.col("next_tree")).alias("next_root"), marks(F.col("next_tree")).alias("next_marks"))
-    return ranked.join(sent, "place").drop("copy", "place")
+    return ranked.join(sent, "place").withColumn("doc_id", F.nullif("place", F.lit(NO_ID))).drop("is_least", "place")
 
 
 def edit_sensitivity(spark: SparkSession, table_dir: str) -> DataFrame:
