@@ -32,6 +32,8 @@ TOKENS = 64
 #: Neighbours on each side that the network sees.
 SIDE = 2
 HIDDEN = 48
+#: Bytes of text handled at once: every character takes some dozens of bytes on the way to its window.
+SLICE_BYTES = 4_000_000
 ROUNDS, PASSES, BATCH, RATE = 4, 2, 2048, 4e-3
 
 
@@ -77,7 +79,7 @@ def alphabet(docs: DataFrame) -> Alphabet:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 character, n = counted(code_points(part.column("text"))[0])
                 yield pa.RecordBatch.from_arrays([pa.array(character.astype(np.int64)), pa.array(n)], names=["character", "n"])
 
@@ -149,7 +151,7 @@ def count_windows(docs: DataFrame, letters: Alphabet) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 window, n = counted(letters.windows(part.column("text"))[0])
                 yield pa.RecordBatch.from_arrays([pa.array(window, pa.int32()), pa.array(n)], names=["window", "n"])
 
@@ -192,7 +194,7 @@ def score(docs: DataFrame, letters: Alphabet, network: Network) -> DataFrame:
 
     def measure(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 window, ends = letters.windows(part.column("text"))
                 coded = pa.array(window).dictionary_encode()
                 values = network.log_probability(coded.dictionary.to_numpy())[coded.indices.to_numpy()].astype(np.float64)
