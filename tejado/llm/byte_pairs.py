@@ -106,6 +106,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairs(WordTokens):
     """Encodes and decodes with a rank file; known words are kept across the tasks of a Python worker."""
 
+    store_words = 1_000_000  # a word costs more here than with a ready-made tokenizer
+
     def __init__(self, path: str):
         ranks = read_ranks(path)
         self.pattern = regex.compile(PATTERN)

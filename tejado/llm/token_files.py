@@ -54,17 +54,23 @@ def write_token_files(docs: DataFrame, path: str, *, tokenizer: str, end_id: int
      .option("maxRecordsPerFile", 0).orc(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows with ``start``: the number of ids of all documents before this one."""
-    stored = spark.read.schema(STORED).orc(path).withColumn("file", F.col("_metadata.file_path"))
-    ends = stored.groupBy("file").agg(
-        F.max(F.col("start_in_file") + F.size("ids")).alias("n"),
-        F.min("doc_id").alias("first_id"))
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED).orc(path).withColumn("file", F.col("_metadata.file_path"))
+
+
+def _with_start(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``rows`` (file, start_in_file, ...) with ``start``; ``sizes`` has file, start_in_file, doc_id and n_tokens."""
+    ends = sizes.groupBy("file").agg(F.max(F.col("start_in_file") + F.col("n_tokens")).alias("n"), F.min("doc_id").alias("first_id"))
     # One row per file: the window holds file totals, not documents.
     before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = ends.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))
-    return stored.join(offsets, "file").select(
-        "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "ids")
+    return rows.join(offsets, "file").withColumn("start", F.col("file_start") + F.col("start_in_file"))
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``start``: the number of ids of all documents before this one."""
+    stored = _stored(spark, path)
+    return _with_start(stored, stored.withColumn("n_tokens", F.size("ids"))).select("doc_id", "start", "ids")
 
 
 def _digest(batches):
@@ -74,13 +80,17 @@ def _digest(batches):
         ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
-            names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            [*(batch.column(c) for c in ("file", "doc_id", "start_in_file")), pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
+            names=["file", "doc_id", "start_in_file", "n_tokens", "ids_crc32"])
 
 
 def token_file_digest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and return each document's place, length and checksum."""
     path = run_dir(spark, "token_files")
     write_token_files(documents(spark, table_dir), path, tokenizer=tokenizer_path())
-    return read_token_files(spark, path).mapInArrow(
-        _digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    # The ids stay where they are read: only their lengths and checksums are joined with the file offsets.
+    read = _stored(spark, path).select("file", "doc_id", "start_in_file", "ids").mapInArrow(
+        _digest, "file string, doc_id bigint, start_in_file bigint, n_tokens bigint, ids_crc32 bigint")
+    read.write.parquet(f"{path}-digests")
+    read = spark.read.parquet(f"{path}-digests")
+    return _with_start(read, read).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -41,6 +41,8 @@ THRESHOLD = 0.7
 FOLDS, HELD_OUT = 3, 1
 #: Labelled documents used for training, at most, and landmark words.
 SAMPLE, LANDMARKS = 20_000, 96
+#: Bytes of text handled at once: a distinct word takes some hundred bytes of subsequences.
+SLICE_BYTES = 4_000_000
 #: Lengths of word beginnings that may be landmarks.
 STEMS = (5, 7)
 #: Distances between the letters of a subsequence, and the weight of each letter skipped.
@@ -214,7 +216,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Machine:
 
     def measure(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(kernel.texts(part.column("text"))), pa.list_(pa.float32())), part.column("toxic")],
                     names=["values", "toxic"])
@@ -230,7 +232,7 @@ def with_scores(docs: DataFrame, machine: Machine) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in columns], pa.array(machine.score(part.column("text")), pa.float64())],
                     names=[*columns, "toxicity_score"])

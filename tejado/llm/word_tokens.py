@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words kept by one worker; beyond it the store starts anew. It changes speed, never ids.
-STORE_WORDS = 1_000_000
+STORE_WORDS = 600_000
 #: Words given to the tokenizer at once, which bounds the memory of its results.
 ENCODE_AT_ONCE = 20_000
 #: Bytes of text handled at once (a longer text is handled alone).
@@ -59,6 +59,7 @@ class WordTokens:
     """Encodes Arrow arrays of texts to one flat array of ids and the offsets of each text."""
 
     _shared: dict[str, WordTokens] = {}
+    store_words = STORE_WORDS
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
@@ -79,7 +80,7 @@ class WordTokens:
 
     def _places(self, words: list[str]) -> np.ndarray:
         """Place of each word in the store; unknown words are encoded and added first."""
-        if len(self.known) > STORE_WORDS:
+        if len(self.known) > self.store_words:
             self._clear()
         known = self.known
         new = list(dict.fromkeys(w for w in words if w not in known))
