@@ -114,20 +114,27 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Discriminant:
     """The discriminant of all documents that have a label and aren't held out."""
     k = len(FEATURES)
 
-    def partial(batches):
-        totals = np.zeros((2, 1 + k + k * k))
+    def measure(batches):
         for batch in batches:
             for part in slices(batch):
-                x, y = statistics(part.column("text")), part.column("quality").to_numpy()
-                for c in (0, 1):
-                    z = x[y == c]
-                    totals[c] += np.concatenate([[len(z)], z.sum(0), (z.T @ z).ravel()])
+                x = statistics(part.column("text")).astype(np.float32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.FixedSizeListArray.from_arrays(x.ravel(), k).cast(pa.list_(pa.float32()))], names=["doc_id", "x"])
+
+    def add_up(batches):
+        totals = np.zeros((2, 1 + k + k * k))
+        for batch in batches:
+            x, y = batch.column("x").flatten().to_numpy().reshape(-1, k).astype(float), batch.column("quality").to_numpy()
+            for c in (0, 1):
+                z = x[y == c]
+                totals[c] += np.concatenate([[len(z)], z.sum(0), (z.T @ z).ravel()])
         yield pa.RecordBatch.from_pydict({"class": np.repeat([0, 1], totals.shape[1]), "place": np.tile(np.arange(totals.shape[1]), 2),
                                           "value": totals.ravel()})
 
-    known = (labelled.where(F.col("quality").isin(0, 1) & ~in_fold(FOLDS, HELD_OUT)).select("doc_id", "quality"))
-    rows = (docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id").select("text", "quality")
-            .mapInArrow(partial, "class bigint, place bigint, value double")
+    known = labelled.where(F.col("quality").isin(0, 1) & ~in_fold(FOLDS, HELD_OUT)).select("doc_id", "quality")
+    # The join with the labels moves a few numbers for each document, not its text.
+    measured = docs.select("doc_id", whole_text().alias("text")).mapInArrow(measure, "doc_id bigint, x array<float>")
+    rows = (measured.join(known, "doc_id").select("x", "quality").mapInArrow(add_up, "class bigint, place bigint, value double")
             .groupBy("class", "place").agg(F.sum("value").alias("value")).collect())
     totals = np.zeros((2, 1 + k + k * k))
     for r in rows:
