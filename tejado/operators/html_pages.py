@@ -81,8 +81,11 @@ class _TreeBuilder:
             return
         if tag in ("tr", "td", "th"):
             self._close((tag,), ("table",))
-        else:
+        elif tag == "table":
             self._close((tag,), ())
+        else:
+            # As browsers do: a stray end tag closes nothing outside its own table cell.
+            self._close((tag,), ("td", "th", "table"))
 
     def data(self, text):
         if text:
@@ -128,7 +131,6 @@ def parse_html(html: str) -> Element:
     """The element tree of a page; entities are decoded in text and attribute values."""
     builder = _TreeBuilder()
     pos, n = 0, len(html)
-    lower = None
     while pos < n:
         m = _TOKEN.search(html, pos)
         if m is None:
@@ -144,10 +146,9 @@ def parse_html(html: str) -> Element:
             tag = start_name.lower()
             builder.start(tag, _attrs(m.group(3)))
             if tag in RAW_TEXT or tag in ESCAPABLE_RAW_TEXT:
-                if lower is None:
-                    lower = html.lower()
-                close = lower.find("</" + tag, pos)
-                stop = n if close < 0 else close
+                # Lower-casing the page could change its length, and with it all places.
+                close = re.compile("</" + tag, re.IGNORECASE | re.ASCII).search(html, pos)
+                stop = close.start() if close else n
                 content = html[pos:stop]
                 builder.data(_decoded(content) if tag in ESCAPABLE_RAW_TEXT else content)
                 pos = stop
@@ -249,7 +250,10 @@ def attr_of(el: Element | None, name: str) -> str | None:
 def resolve(base: str | None, href: str | None) -> str | None:
     if href is None:
         return None
-    return urljoin(base, href) if base else href
+    try:
+        return urljoin(base, href) if base else href
+    except ValueError:  # a malformed link stays as it is written
+        return href
 
 
 # Page structure of a result page, relative to the element with id 'listing'.
