@@ -41,8 +41,6 @@ THRESHOLD = 0.7
 FOLDS, HELD_OUT = 3, 1
 #: Labelled documents used for training, at most, and landmark words.
 SAMPLE, LANDMARKS = 20_000, 96
-#: Bytes of text handled at once: a distinct word takes some hundred bytes of subsequences.
-SLICE_BYTES = 4_000_000
 #: Lengths of word beginnings that may be landmarks.
 STEMS = (5, 7)
 #: Distances between the letters of a subsequence, and the weight of each letter skipped.
@@ -198,7 +196,8 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Machine:
     known = labelled.where(F.col("toxic").isin(0, 1) & ~in_fold(FOLDS, HELD_OUT)).select("doc_id", "toxic")
     path = run_dir(spark, "toxicity_sample")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE)
-    docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select("text", "toxic").write.parquet(path)
+    # At most SAMPLE ids and labels, so they go to the texts and not the texts to them.
+    docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(path)
     sample = spark.read.parquet(path)
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:
@@ -216,7 +215,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Machine:
 
     def measure(batches):
         for batch in batches:
-            for part in slices(batch, size=SLICE_BYTES):
+            for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(kernel.texts(part.column("text"))), pa.list_(pa.float32())), part.column("toxic")],
                     names=["values", "toxic"])
@@ -232,7 +231,7 @@ def with_scores(docs: DataFrame, machine: Machine) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for part in slices(batch, size=SLICE_BYTES):
+            for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in columns], pa.array(machine.score(part.column("text")), pa.float64())],
                     names=[*columns, "toxicity_score"])

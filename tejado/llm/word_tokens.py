@@ -23,7 +23,7 @@ STORE_WORDS = 600_000
 #: Words given to the tokenizer at once, which bounds the memory of its results.
 ENCODE_AT_ONCE = 20_000
 #: Bytes of text handled at once (a longer text is handled alone).
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 
 
 #: The character that stands for each byte in a byte-level vocabulary: printable Latin-1 ones for
@@ -130,11 +130,16 @@ class WordTokens:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES):
-    """Parts of a batch with about ``size`` bytes of text each, at least one row."""
+    """Parts of a batch with about ``size`` bytes of text each, at least one row.
+
+    Arrow keeps freed memory for later use; it is given back after each part, as a
+    worker lives on idle beside those of other steps.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(sizes, before + size, side="right")))
         yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
