@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tejado import session
 from tejado.functions import text
 
 SLOT = ("page_id", "row_no", "col_no")
@@ -127,16 +128,18 @@ class IncompletePages(RuntimeError):
     pass
 
 
-def require_complete_pages(report: DataFrame, *, show: int = 20) -> DataFrame:
+def require_complete_pages(report: DataFrame) -> DataFrame:
     """Fail when any page of a :func:`page_completeness` report is incomplete.
 
-    The error names up to ``show`` failing pages and their total number.
+    All incomplete pages are written as a table; the error gives their number and
+    the table's path.
     """
-    bad = report.where(~F.col("complete"))
-    names = [r["page_id"] for r in bad.select("page_id").orderBy("page_id").limit(show).collect()]
-    if names:
-        total = bad.count()
-        raise IncompletePages(f"{total} incomplete page(s), e.g. page_id {names}")
+    spark = report.sparkSession
+    path = session.run_dir(spark, "incomplete_pages")
+    report.where(~F.col("complete")).write.parquet(path)
+    total = spark.read.schema(report.schema).parquet(path).count()
+    if total:
+        raise IncompletePages(f"{total} incomplete page(s), listed in {path}")
     return report
 
 

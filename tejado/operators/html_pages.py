@@ -93,13 +93,15 @@ class _TreeBuilder:
 
 
 # Markup tokens: comments, declarations, end tags (group 1) and start tags
-# (name in group 2, attribute text in group 3, where quoted values may hold
-# '>'). Text between tokens is character data; a '<' that starts no token is text.
+# (name in group 2, attribute text in group 3). A quote opens a quoted value,
+# which may hold '>', only after '='. Text between tokens is character data; a '<'
+# that starts no token is text. A tag that never closes takes the rest of the page, as
+# in browsers, so every character is read once.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*>?"
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"""|<([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"|</([a-zA-Z][^\s/>]*+)[^>]*+>?"
+    r"""|<([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|(\Z))""",
     re.S,
 )
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
@@ -142,7 +144,7 @@ def parse_html(html: str) -> Element:
         end_name, start_name = m.group(1, 2)
         if end_name is not None:
             builder.end(end_name.lower())
-        elif start_name is not None:
+        elif start_name is not None and m.group(4) is None:
             tag = start_name.lower()
             builder.start(tag, _attrs(m.group(3)))
             if tag in RAW_TEXT or tag in ESCAPABLE_RAW_TEXT:
@@ -218,7 +220,6 @@ def find_first(root: Element, tag: str | None = None, ident: str | None = None)
 
 
 _ASCII_SPACE = re.compile(r"[ \t\n\r\f]+")
-_BREAK = ""
 
 
 def text_of(el: Element | None, *, nbsp_to_space: bool = True) -> str | None:
@@ -229,17 +230,17 @@ def text_of(el: Element | None, *, nbsp_to_space: bool = True) -> str | None:
     """
     if el is None:
         return None
-    parts: list[str] = []
+    lines: list[list[str]] = [[]]
     stack = list(reversed(el.children))
     while stack:
         node = stack.pop()
         if isinstance(node, str):
-            parts.append(node)
+            lines[-1].append(node)
         elif node.tag == "br":
-            parts.append(_BREAK)
+            lines.append([])
         elif node.tag not in NOT_TEXT:
             stack.extend(reversed(node.children))
-    text = _ASCII_SPACE.sub(" ", "".join(parts)).strip(" ").replace(_BREAK, "\n")
+    text = "\n".join(_ASCII_SPACE.sub(" ", "".join(line)) for line in lines).strip(" ")
     return text.replace("\xa0", " ") if nbsp_to_space else text
 
 

@@ -188,7 +188,7 @@ def require_complete_cards(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def require_complete_cards_strict(spark: SparkSession, table_dir: str) -> DataFrame:
-    """As :func:`require_complete_cards`, but fails naming the incomplete pages."""
+    """As :func:`require_complete_cards`, but fails when a page is incomplete, naming the table that lists all such pages."""
     return card_ops.require_complete_pages(require_complete_cards(spark, table_dir))
 
 

@@ -1,5 +1,6 @@
 """Damaged pages, long CSV fields and loose JSON. All input here is made up for the test."""
 
+from tejado.functions import http
 from tejado.operators import html_pages
 from tejado.sources import csv_lines, records
 
@@ -13,6 +14,29 @@ def test_text_after_a_script_and_a_growing_letter():
     assert html_pages.read_page(page, "https://a.example/")[0] is False  # read to the end, without cards
 
 
+def test_apostrophes_outside_quoted_values():
+    root = html_pages.parse_html("<p title=o'brien>one</p><p>two</p><p title=d'or>three</p>")
+    assert [html_pages.text_of(p) for p in root.children] == ["one", "two", "three"]
+
+
+def test_private_use_characters_are_text():
+    assert html_pages.text_of(html_pages.parse_html("a\ue000b<br>c")) == "a\ue000b\nc"
+
+
+def test_a_tag_that_never_closes_takes_the_rest():
+    assert html_pages.text_of(html_pages.parse_html("a" + "<a x" * 250_000)) == "a"
+
+
+def test_utc_text_in_an_hour_the_session_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT timestamp'2026-03-08 02:30:00Z' AS t")
+        assert times.select(http.format_utc("t")).first()[0] == "03/08/2026 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_long_quoted_fields_and_counts(spark):
     lines = ["Title,Rooms,Price,Type,Location,Link,Broker,Bedrooms,Bathrooms,Neighborhood,City",
              '"' + 'x""' * 200_000 + '",r,p,t,l,k,b,"3', '",2,n,c']
