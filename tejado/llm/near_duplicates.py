@@ -10,6 +10,8 @@
    texts, whose n-gram overlaps are one matrix product. A large group of near copies
    thus never turns into rows of all its pairs, and no two similar texts that share a
    bucket end up in different groups.
+5. Similar texts are then members of one group, so the links of a text are counted by
+   comparing all texts of its group, each two once. Only counts leave a comparison.
 
 Words are separated by ASCII white space. A text of fewer than five words has one
 n-gram, all its words. Intermediate tables are written to the run's folder, which also
@@ -40,6 +42,8 @@ SIMILARITY = 0.8
 RECALL, ROWS = 0.995, 6
 #: Texts of a bucket that are compared with each other at once, about.
 BLOCK = 256
+#: Texts of a group, and bytes of them, that are compared with as many others at once to count links, about.
+COUNT_BLOCK, COUNT_BYTES = 1024, 4_000_000
 
 
 def bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -159,26 +163,34 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[int]:
     return needed
 
 
+def _alike(texts: pa.Array, rows: np.ndarray, columns: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each text at ``rows`` is similar enough to each at ``columns``."""
+    value, ends = ngrams(texts)
+    n = len(texts)
+    grams, value = np.unique(value, return_inverse=True)
+    held = np.unique(np.repeat(np.arange(n), np.diff(ends)) * len(grams) + value)
+    text, gram = held // len(grams), held % len(grams)
+    sizes = np.bincount(text, minlength=n)
+    shared = np.bincount(gram, minlength=len(grams)) > 1
+    column = np.cumsum(shared) - 1
+    text, gram = text[shared[gram]], column[gram[shared[gram]]]
+    order = np.argsort(gram, kind="stable")
+    text, gram = text[order], gram[order]
+    both = np.zeros((len(rows), len(columns)), np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(gram, [start, start + 4096]))
+        holds = np.zeros((n, 4096), np.float32)
+        holds[text[part], gram[part] - start] = 1
+        both += holds[rows] @ holds[columns].T
+    return both >= similarity * (sizes[rows, None] + sizes[columns] - both)
+
+
 def _links_across(similarity: float):
     def compare_block(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         ids, component = block["text_id"].to_numpy(), block["component"].to_numpy()
-        value, ends = ngrams(block["text"].combine_chunks())
-        n = len(ids)
-        grams, value = np.unique(value, return_inverse=True)
-        held = np.unique(np.repeat(np.arange(n), np.diff(ends)) * len(grams) + value)
-        text, gram = held // len(grams), held % len(grams)
-        sizes = np.bincount(text, minlength=n)
-        shared = np.bincount(gram, minlength=len(grams)) > 1
-        column = np.cumsum(shared) - 1
-        text, gram = text[shared[gram]], column[gram[shared[gram]]]
-        both = np.zeros((n, n), np.float32)
-        for start in range(0, int(shared.sum()), 4096):
-            part = (gram >= start) & (gram < start + 4096)
-            holds = np.zeros((n, 4096), np.float32)
-            holds[text[part], gram[part] - start] = 1
-            both += holds @ holds.T
-        a, b = np.nonzero((both >= similarity * (sizes[:, None] + sizes - both)) & (component[:, None] != component))
+        every = np.arange(len(ids))
+        a, b = np.nonzero(_alike(block["text"].combine_chunks(), every, every, similarity) & (component[:, None] != component))
         one = _spanning(component[a], component[b])
         a, b = ids[a[one]], ids[b[one]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -196,7 +208,42 @@ def compare_blocks(members: DataFrame, texts: DataFrame, similarity: float) -> D
     mine = F.pmod(F.xxhash64("text_id"), parts).cast("int")
     dealt = members.select("bucket", "text_id", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
     dealt = dealt.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "text_id", "component")
-    return dealt.join(texts, "text_id").groupBy("bucket", "i", "j").applyInArrow(_links_across(similarity), "a bigint, b bigint")
+    return dealt.join(texts.select("text_id", "text"), "text_id").groupBy("bucket", "i", "j").applyInArrow(_links_across(similarity), "a bigint, b bigint")
+
+
+def _links_within(similarity: float):
+    def count_block(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, copies, mine = (block[c].to_numpy() for c in ("text_id", "copies", "mine"))
+        rows, columns = (np.flatnonzero(mine == block[c].to_numpy()) for c in ("i", "j"))
+        alike = _alike(block["text"].combine_chunks(), rows, columns, similarity)
+        alike &= ids[rows, None] != ids[columns]
+        linked = np.zeros(len(ids), np.int64)
+        linked[columns] = copies[rows] @ alike
+        linked[rows] = alike @ copies[columns]  # the same again where a part meets itself
+        return pa.table({"text_id": ids, "linked": linked})
+
+    return count_block
+
+
+def count_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``text_id`` and ``linked``: the documents of other texts of its component that each text is similar to.
+
+    ``members`` has the ``text_id``, ``component`` and number of ``copies`` of each text, ``texts``
+    its ``text`` and ``size`` in bytes. Components are dealt into parts, every two of which meet
+    in one group. A component of two texts is their link.
+    """
+    members = members.join(texts.select("text_id", "size"), "text_id")
+    whole = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.sum("copies").alias("all"))
+    members = members.join(whole.where("n > 1"), "component")
+    pairs = members.where("n = 2").select("text_id", (F.col("all") - F.col("copies")).alias("linked"))
+    parts = F.ceil(F.greatest(F.col("n") / COUNT_BLOCK, F.col("bytes") / COUNT_BYTES)).cast("int")
+    mine = F.pmod(F.xxhash64("text_id"), parts).cast("int")
+    dealt = members.where("n > 2").select("component", "text_id", "copies", mine.alias("mine"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    dealt = dealt.select("component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "text_id", "copies")
+    counts = dealt.join(texts.select("text_id", "text"), "text_id").groupBy("component", "i", "j").applyInArrow(
+        _links_within(similarity), "text_id bigint, linked bigint")
+    return pairs.union(counts.groupBy("text_id").agg(F.sum("linked").alias("linked")))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -227,8 +274,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     return stars.union(stars.select("component", "component").distinct())
 
 
-def _grouped(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, digest) of each document, and for each digest its group and whether it stands for it."""
+def _grouped(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(doc_id, digest) of each document; for each digest its group and whether it stands for it; links of each text."""
     spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
     signed = _saved(signatures(docs, MinHash(bands(similarity, recall))), folder, "signatures")
@@ -244,7 +291,7 @@ def _grouped(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFra
     wanted = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi").select("digest", "first_id", "text_id")
     given = docs.select("doc_id", _digest(), whole_text().alias("text"))
     bodies = given.join(wanted, (given["digest"] == wanted["digest"]) & given["doc_id"].eqNullSafe(wanted["first_id"]))
-    bodies = _saved(bodies.select("text_id", "text").dropDuplicates(["text_id"]), folder, "bodies")
+    bodies = _saved(bodies.select("text_id", "text", F.octet_length("text").alias("size")).dropDuplicates(["text_id"]), folder, "bodies")
 
     compared = _saved(compare(first, bodies), folder, "compared-1")
     links = compared.where(F.col("similarity") >= similarity)
@@ -258,33 +305,31 @@ def _grouped(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFra
     links = links.select("a", "b").union(more)
     found = components(links, f"{folder}/components-2")
 
-    sides = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = sides.join(texts.select(F.col("text_id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("linked"))
-    classes = (texts.join(found.withColumnRenamed("node", "text_id"), "text_id", "left")
-               .join(linked.withColumnRenamed("a", "text_id"), "text_id", "left")
-               .select("digest", "text_id", "first_id", F.coalesce("component", "text_id").alias("component"),
-                       (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    linked = count_links(found.withColumnRenamed("node", "text_id").join(texts.select("text_id", "copies"), "text_id"), bodies, similarity)
+    classes = texts.join(found.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+        "digest", "text_id", "first_id", "copies", F.coalesce("component", "text_id").alias("component"))
     # The text with the least document id stands for its group; texts without an id come last.
     heads = classes.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_id")).alias("head"))
     classes = classes.join(heads, "component").select(
-        "digest", F.col("head.first_id").alias("class_id"), "first_id", "n_links", (F.col("head.text_id") == F.col("text_id")).alias("is_head"))
-    return signed.select("doc_id", "digest"), classes
+        "digest", "text_id", F.col("head.first_id").alias("class_id"), "first_id", "copies", (F.col("head.text_id") == F.col("text_id")).alias("is_head"))
+    return signed.select("doc_id", "digest"), classes, linked
 
 
 def groups(docs: DataFrame, *, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """One row per document: its group, its distinct text, and how many documents its text was linked with.
+    """One row per document: its group, its distinct text, and how many documents it is linked with.
 
-    ``n_links`` counts documents of the other texts that this text was compared with and
-    found similar to, and its own copies. Comparisons that can't change a group are left
-    out, so it is a lower bound for members of large groups.
+    ``n_links`` counts the documents of all other texts of the group that are similar to
+    this text, and the text's own copies.
     """
-    signed, classes = _grouped(docs, similarity, recall)
+    signed, classes, linked = _grouped(docs, similarity, recall)
+    classes = classes.join(linked, "text_id", "left").select(
+        "digest", "class_id", "first_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.join(classes, "digest").select("doc_id", "class_id", F.col("first_id").alias("text_id"), "n_links")
 
 
 def filter_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each group, with its columns: the one with the least id, if any has one."""
-    _, classes = _grouped(docs, similarity, RECALL)
+    _, classes, _ = _grouped(docs, similarity, RECALL)
     heads = classes.where("is_head").select(F.col("digest").alias("head_digest"), "first_id")
     one = docs.withColumn("head_digest", _digest()).join(heads, "head_digest")
     return one.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["head_digest"]).select(*docs.columns)

@@ -55,6 +55,20 @@ def test_groups_equal_those_of_all_pairs(docs_of, monkeypatch):
     assert all(got[i].n_links == 0 for i in alone)
 
 
+def test_links_are_those_of_all_pairs(docs_of, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 16)
+    monkeypatch.setattr(nd, "COUNT_BLOCK", 16)
+    rows = made_up_rows()
+    sets = [grams(t) for _, t in rows]
+
+    def linked(i, j):
+        both = len(sets[i] & sets[j])
+        return (rows[i][1] or "") == (rows[j][1] or "") or both > 0 and both >= 0.8 * (len(sets[i]) + len(sets[j]) - both)
+
+    want = {i: sum(linked(i, j) for j in range(len(rows)) if j != i) for i in range(len(rows))}
+    assert {r.doc_id: r.n_links for r in nd.groups(docs_of(rows), recall=0.999999).collect()} == want
+
+
 def test_one_document_of_each_group_stays(docs_of):
     rows = made_up_rows()
     kept = nd.filter_documents(docs_of(rows))
