@@ -33,6 +33,7 @@ KINDS = (*BASE_KINDS, "url", "account")
 SCHEMES = ("http://", "https://", "ftp://")
 CUES = ("account", "acct", "iban", "passport", "ssn", "licence no", "license no", "customer id", "user id",
         "token", "password", "secret", "api key", "api_key")
+SECRETS = frozenset(CUES[CUES.index("token"):])
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,14 +42,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 URL = re.compile(r"[^\s<>\"']+")
 #: After a cue: an optional "no" or "number", up to four signs, and at least six letters or digits.
-ACCOUNT = re.compile(r"(?:\s(?:no|nr|number)\b\.?)?[\s:=#\"']{1,4}([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){5,})")
+ACCOUNT = re.compile(r"(?:\s(?i:no|nr|number)\b\.?)?[\s:=#\"']{1,4}([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){5,})")
+
+#: After the cue of a secret: up to four signs on the same line, and at least six characters of any kind.
+SECRET = re.compile(r"([\x20\t:=#\"']{1,4}+)([^\s\"'<>]{6,})")
 
 
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     anchors = [("@", "email"), ("+", "phone"), *((d, "digit") for d in "0123456789")]
-    anchors += [(form(s), "url") for s in SCHEMES for form in (str, str.upper)]
-    anchors += [(form(c), "account") for c in CUES for form in (str, str.upper, str.capitalize)]
+    anchors += [*((s, "url") for s in SCHEMES), *((c, "account") for c in CUES)]
     for anchor, kind in anchors:
         found.add_word(anchor, (kind, len(anchor)))
     found.make_automaton()
@@ -61,12 +64,31 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A-Z in lower case and every other character as it is, so that places stay the same."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
+def secret_end(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the secret after a cue that ends at ``at``.
+
+    After a colon or an equals sign any word is one; elsewhere it needs a digit, as "password" and
+    "secret" are also words of ordinary sentences.
+    """
+    if m := SECRET.match(text, at):
+        value = m.group(2).rstrip(".,;:)")
+        if len(value) >= 6 and (":" in m.group(1) or "=" in m.group(1) or any(c.isdigit() for c in value)):
+            return m.start(2), m.start(2) + len(value)
+    return None
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(place of the kind in KINDS, start, end) of all items, in that order."""
     spans: list[tuple[int, int, int]] = []
     used = dict.fromkeys(KINDS, 0)
     digit_before = -2
-    for last, (kind, size) in automaton.iter(text):
+    lowered = ascii_lower(text)
+    for last, (kind, size) in automaton.iter(lowered):
         start = last + 1 - size
         if kind == "digit":
             if digit_before == last - 1 and last not in (used["ip"], used["card"]):
@@ -100,15 +122,19 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             if (m := URL.match(text, last + 1)) and (end := last + 1 + len(m.group().rstrip(".,;:!?)"))) > last + 1:
                 used["url"] = end
                 spans.append((4, start, end))
-        elif (not start or not text[start - 1].isalnum()) and (m := ACCOUNT.match(text, last + 1)):
-            # The identifier ends with its last word that holds a digit.
-            words = re.split(r"([\x20])", m.group(1))
-            while words and not any(c.isdigit() for c in words[-1]):
-                words.pop()
-            value = "".join(words)
-            if sum(c.isdigit() for c in value) >= 4 and any(c.isdigit() for c in words[0]):
-                used["account"] = m.start(1) + len(value)
-                spans.append((5, m.start(1), used["account"]))
+        elif not start or not text[start - 1].isalnum():
+            found = [secret_end(text, last + 1)] if lowered[start:last + 1] in SECRETS else []
+            if m := ACCOUNT.match(text, last + 1):
+                # The identifier ends with its last word that holds a digit.
+                words = re.split(r"([\x20])", m.group(1))
+                while words and not any(c.isdigit() for c in words[-1]):
+                    words.pop()
+                value = "".join(words)
+                if sum(c.isdigit() for c in value) >= 4 and any(c.isdigit() for c in words[0]):
+                    found.append((m.start(1), m.start(1) + len(value)))
+            if found := [f for f in found if f]:
+                first, used["account"] = min(f[0] for f in found), max(f[1] for f in found)
+                spans.append((5, first, used["account"]))
     return sorted(spans)
 
 

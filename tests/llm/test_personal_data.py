@@ -55,3 +55,17 @@ def test_redaction_of_odd_rows(docs_of, odd_rows):
     assert by_id[30].text == "Write to <EMAIL> or <PHONE>." and by_id[30].n_chars == len(by_id[30].text)
     assert by_id[1].text is None and by_id[2].text == ""
     assert pd.redact_documents(docs_of([])).collect() == []
+
+
+def test_cues_in_any_case_and_short_secrets():
+    # Made-up identifiers and secrets.
+    found = {
+        "API key: ab12cd34ef": "ab12cd34ef", "User ID 12345678": "12345678", "İ Customer ID: 12345678.": "12345678",
+        "Account Number: 12345678": "12345678", "Account No: 12345678": "12345678",
+        "password: hunter2": "hunter2", "Password=correct!horse, then": "correct!horse", '"secret": "p@ssw0rd"': "p@ssw0rd",
+        "token abc12x": "abc12x", "password: abc1234!xyz": "abc1234!xyz",
+    }
+    for text, item in found.items():
+        assert [text[a:b] for k, a, b in pd.find_spans(text, AUTOMATON) if k == 5] == [item], text
+    for text in ("a secret garden of roses", "Forgot your password? Write to us.", "Password:\nRemember me", "the account of yesterday"):
+        assert pd.find_spans(text, AUTOMATON) == [], text
