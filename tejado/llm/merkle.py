@@ -24,7 +24,7 @@ from tejado.llm.tables import documents, whole_text
 from tejado.session import run_dir
 
 SECTION_END, PARAGRAPH_END = r"(?<=\n\n)", r"(?<=\n)"
-PHRASE = r"(?:\S++(?<![.,;:!?])\s++){0,7}+\S++"
+PHRASE = r"(?:\S++(?<![.,;:!?])\s++(?=\S)){0,7}+\S++"
 #: Stands for a missing document id, so that documents without one come first.
 NO_ID = -(1 << 63)
 

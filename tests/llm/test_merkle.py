@@ -49,3 +49,11 @@ def test_differing_branches_locate_edits(docs_of):
     found = rows.select(merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("at"),
                         merkle.edited_paragraphs(F.col("a"), F.col("a")).alias("none")).first()
     assert [(p.section, p.paragraph) for p in found["at"]] == [(1, 1)] and found["none"] == []
+
+
+def test_lines_without_punctuation_are_marked(docs_of):
+    lines = [f"item {i} of the list" for i in range(40)]  # made up for the test
+    texts = [(1, "\n".join(lines) + "\n"), (2, "\n".join([*lines[:30], *(f"other {i}" for i in range(10))]) + "\n"), (3, "one two three four five six seven eight nine\n")]
+    a, b, c = merkle.fingerprints(docs_of(texts)).orderBy("doc_id").collect()
+    assert len(a.marks) == 40 and len(set(a.marks) & set(b.marks)) == 30
+    assert len(c.marks) == 2
