@@ -48,6 +48,9 @@ STEPS, SKIP = ((1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1)), 0.5
 #: The likeness of two words is raised to this power; values below LEAST count as none.
 SHARPNESS, LEAST = 4, 0.01
 SPACED = r"(^|\s)\w \w \w(\s|$)"
+#: Signs that end a word or stand between two, and words that hold one or are spelled letter by letter.
+SIGNS = r"[.,;:!?]"
+SIGNED = SIGNS + r"|^[\pL\pN]([^\pL\pN\s][\pL\pN]){2,}$"
 SPACED_LETTERS = re.compile(r"(?<!\S)(?:\w ){2,}\w(?!\S)")
 
 
@@ -111,6 +114,28 @@ class Kernel:
             return np.zeros(0, np.int64), np.zeros((0, len(self.landmarks)), np.float32)
         return np.concatenate(near), np.concatenate(values)
 
+    def signed_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``words``, for words that may have signs inside.
+
+        Such signs are either inserted into a word or stand between two without a space, so the
+        larger likeness counts: that of the word without its signs or that of its parts together.
+        """
+        plain, parts, owner = words.to_pylist(), [], []
+        for i in np.flatnonzero(pc.match_substring_regex(words, SIGNED).to_numpy(zero_copy_only=False)).tolist():
+            apart = re.split(SIGNS, plain[i])
+            parts += apart
+            owner += [i] * len(apart)
+            plain[i] = re.sub(r"[\W_]", "", plain[i])
+        near, values = self.words(plain + parts)
+        whole = near < len(plain)
+        if whole.all():
+            return near, values
+        found, place = np.unique(np.concatenate([np.arange(len(plain)), owner]).astype(np.int64)[near], return_inverse=True)
+        joined, apart = np.zeros((2, len(found), values.shape[1]), np.float32)
+        joined[place[whole]] = values[whole]
+        np.add.at(apart, place[~whole], values[~whole])
+        return found, np.maximum(joined, apart)
+
     def texts(self, texts: pa.Array) -> np.ndarray:
         """One row for each text: the logarithm of 1 plus its words' likeness to each landmark, added up."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -118,9 +143,10 @@ class Kernel:
         if pc.any(spaced).as_py():
             texts = pc.replace_with_mask(texts, spaced, pa.array(
                 [SPACED_LETTERS.sub(lambda m: m.group().replace(" ", ""), t) for t in texts.filter(spaced).to_pylist()], pa.large_string()))
-        lists = pc.split_pattern(pc.utf8_lower(pc.replace_substring_regex(texts, r"[\s.,;:!?]+", " ")), " ")
+        texts = pc.utf8_trim(pc.replace_substring_regex(texts, SIGNS + r"*\s[\s.,;:!?]*", " "), " .,;:!?")
+        lists = pc.split_pattern(pc.utf8_lower(texts), " ")
         coded = lists.flatten().dictionary_encode()
-        near, values = self.words(coded.dictionary.to_pylist())
+        near, values = self.signed_words(coded.dictionary)
         place = np.zeros(len(coded.dictionary), np.int32)
         place[near] = np.arange(1, len(near) + 1)
         at = place[coded.indices.to_numpy()]
@@ -210,7 +236,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Machine:
     counts = sample.select("toxic", words).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
     lift = F.log(((F.col("toxic") + 0.5) / n[1]) / ((F.col("clean") + 0.5) / n[0]))
-    top = counts.where(F.length("word") >= 4).orderBy((F.col("toxic") * lift).desc(), "word").limit(LANDMARKS)
+    top = counts.where(F.length("word") >= 3).orderBy((F.col("toxic") * lift).desc(), "word").limit(LANDMARKS)
     kernel = Kernel([r["word"] for r in top.collect()])
 
     def measure(batches):

@@ -39,3 +39,15 @@ def test_kernel_tolerates_changed_words():
     assert value["worthless"] > 0.9 and min(value["worth-less"], value["w.orthless"], value["worthles"]) > 0.3
     assert value.get("wherever", 0) < 0.05 and value.get("less", 0) < 0.3
     assert kernel.texts(pa.array(["w o r t h l e s s", None]))[0, 0] > 0.6
+
+
+def test_texts_with_signs_inside_words():
+    kernel = toxicity.Kernel(["worthless", "idiot"])
+    texts = ["worthless idiot", "w.orthless, i.d.i.o.t!", "wor;thless i-d-i-o-t", "so worthless,idiot.", "a worthless idiotic idiot, an idiot", "w.o.r.t.h.l.e.s.s i*d*i*o*t"]
+    assert kernel.texts(pa.array(texts)).min() > 0.6
+
+
+def test_words_of_three_letters_can_be_landmarks(spark, docs_of):
+    rows = [(i, "you big oaf there" if i % 2 else "you big dear there") for i in range(60)]  # made up for the test
+    known = spark.createDataFrame([(i, 1, i % 2) for i, _ in rows], LABELS)
+    assert "oaf" in toxicity.fit(docs_of(rows), known).kernel.landmarks
