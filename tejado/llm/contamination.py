@@ -22,6 +22,7 @@ marks words but is not listed; empty tables give no rows or no hits. Columns oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ from tejado.sources.tables import read_table
 
 WINDOW = 10
 SHINGLE = 5
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("text", T.StringType())])
 #: What tells rows of documents apart, a missing id included. Rows equal in both have the same hits.
 KEY = ("id", "digest")
@@ -42,13 +43,18 @@ KEY = ("id", "digest")
 
 def words(text: Column) -> Column:
     """The words of a text in order."""
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), NOT_WORD), "")
 
 
-def runs(items: Column, n: int) -> Column:
-    """All runs of ``n`` consecutive elements; none if there are fewer."""
-    return F.when(F.size(items) >= n, F.transform(
-        F.sequence(F.lit(1), F.size(items) - n + 1), lambda i: F.slice(items, i, n))).otherwise(F.array().cast("array<array<string>>"))
+def runs(items: Column, n: int, body: Callable[[Column], Column] = lambda i: i) -> Column:
+    """``body`` of all runs of ``n`` consecutive elements; none if there are fewer."""
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items) - n + 1, F.lit(1))), lambda i: i + n - 1 <= F.size(items))
+    return F.transform(places, lambda i: body(F.slice(items, i, n)))
+
+
+def hashed(found: Column) -> Column:
+    """A hash of each word. A shingle's hash is taken of these."""
+    return F.transform(found, lambda w: F.xxhash64(w))
 
 
 def windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -61,9 +67,9 @@ def windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def shingles(passages: DataFrame) -> DataFrame:
     """(passage, n_words, place, shingle): hashes of the shingles of each passage, by their place in it."""
-    cut = F.split("passage", " ")
-    each = F.when(F.size(cut) <= SHINGLE, F.array(cut)).otherwise(runs(cut, SHINGLE))
-    return passages.select("passage", "n_words", F.posexplode(F.transform(each, lambda s: F.xxhash64(s))).alias("place", "shingle"))
+    cut = hashed(F.split("passage", " "))
+    each = F.when(F.size(cut) <= SHINGLE, F.array(F.xxhash64(cut))).otherwise(runs(cut, SHINGLE, F.xxhash64))
+    return passages.select("passage", "n_words", F.posexplode(each).alias("place", "shingle"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -76,10 +82,10 @@ def places(docs: DataFrame, wanted: DataFrame, sizes: list[int]) -> DataFrame:
 
     ``sizes`` are the numbers of words that a shingle can have.
     """
-    w = F.col("w")
-    each = [F.transform(runs(w, n), lambda s, i: F.struct(i.alias("at"), F.xxhash64(s).alias("shingle"))) for n in sizes]
-    cut = _keyed(docs).select(*KEY, words(F.col("text")).alias("w"))
-    cut = cut.select(*KEY, F.size(w).alias("n_doc_words"), F.inline(each[0] if len(each) == 1 else F.concat(*each)))
+    cut = _keyed(docs).select(*KEY, hashed(words(F.col("text"))).alias("w"))
+    each = F.array(*[runs(F.col("w"), n, F.xxhash64) for n in sizes])
+    cut = cut.select(*KEY, F.size("w").alias("n_doc_words"), F.explode(each).alias("each"))
+    cut = cut.select(*KEY, "n_doc_words", F.posexplode("each").alias("at", "shingle"))
     return cut.join(wanted, "shingle").select(*KEY, "n_doc_words", "at", "shingle")
 
 
@@ -120,7 +126,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
         "at >= 0 AND at + n_words <= n_doc_words")
     possible = possible.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("at", "n_words", "passage"))).alias("possible"))
 
-    texts = _keyed(docs).select("doc_id", *KEY, words(F.col("text")).alias("w")).join(possible, list(KEY), "left")
+    texts = _keyed(docs).join(possible, list(KEY), "left").withColumn("w", words(F.col("text")))
     w, none = F.col("w"), F.array().cast("array<struct<at:int,n_words:int,passage:string>>")
     holds = F.filter(F.coalesce("possible", none), lambda x: F.array_join(F.slice(w, x["at"] + 1, x["n_words"]), " ") == x["passage"])
     checked = saved(texts.select("doc_id", *KEY, F.size(w).cast("bigint").alias("n_words"), holds.alias("spans")), "checked")
