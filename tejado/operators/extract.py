@@ -85,6 +85,13 @@ def _parse_function(passthrough: tuple[str, ...], with_cards: bool):
     return parse
 
 
+def _scan_tasks(pages: DataFrame) -> int:
+    """About how many tasks a scan of ``pages`` has, from the planner's estimate of its size; no job is run."""
+    size = int(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    per_task = pages.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return -(-size // per_task)
+
+
 def parse_pages(pages: DataFrame, *, min_partitions: int | None = None, with_cards: bool = True) -> DataFrame:
     """One row per page: its columns except html, plus has_grid, next_url, sort_label and cards.
 
@@ -98,7 +105,7 @@ def parse_pages(pages: DataFrame, *, min_partitions: int | None = None, with_car
     """
     spark = pages.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if not pages.isStreaming and pages.rdd.getNumPartitions() < wanted:
+    if not pages.isStreaming and _scan_tasks(pages) < wanted:
         pages = pages.repartition(wanted)
     passthrough = tuple(c for c in pages.columns if c != "html")
     out_schema = T.StructType(

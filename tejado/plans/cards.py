@@ -15,7 +15,7 @@ from tejado import session
 from tejado.functions import text
 from tejado.operators import cards as card_ops
 from tejado.operators import summary as summ
-from tejado.plans.output import save_table
+from tejado.plans.output import publish
 from tejado.sources.tables import read_table
 
 SLOT = list(card_ops.SLOT)
@@ -210,7 +210,7 @@ def clean_card_listings(cards: DataFrame, *, second_type: str = "right") -> Data
 def cards_to_clean_listings(spark: SparkSession, table_dir: str, output_path: str | None = None) -> DataFrame:
     """Clean the card table into final-profile listings and save them, replacing the previous table."""
     path = output_path or session.stable_dir(spark, "clean_listings", table_dir)
-    return save_table(clean_card_listings(_cards(spark, table_dir)), path)
+    return publish(clean_card_listings(_cards(spark, table_dir)), path)
 
 
 # -- single steps of the rules above, one row per card --------------------------

@@ -8,11 +8,13 @@ Saved outputs go under ``output_dir`` (by default a folder under the
 session's work folder keyed by the input folder):
 
 * ``listings/``      the job's listings table
-* ``csv/crawl_id=N/`` one CSV file per crawl, replaced when the crawl is rerun
+* ``csv/``           one CSV file per crawl that has listings, in ``crawl_id=N/``
 * ``csv_lines/``     the same files as (crawl_id, line_no, line) rows
 * ``flagged_pages/`` walked pages whose sort menu is not newest first
 * ``card_counts/``   cards found, kept and dropped per crawl
 * ``failed_crawls/`` (paired job) crawls whose first page fails the check
+
+Each is published as a whole new version (see :mod:`tejado.plans.output`).
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from tejado import schemas, session
 from tejado.operators import cards as card_ops
 from tejado.functions import text as text_rules
 from tejado.operators import crawl, csv_render, extract
-from tejado.plans.output import save_table
+from tejado.plans.output import next_version, publish, save_table
 from tejado.plans.pages import is_newest_first
 from tejado.sources.tables import read_table
 
@@ -154,21 +156,20 @@ def run_final_job(spark: SparkSession, table_dir: str, output_dir: str | None =
 
     The walked pages (with their cards) are written once to a per-run folder;
     listings, flagged pages and card counts are read from that table. The
-    outputs go to ``output_dir``, where each crawl's CSV file replaces the
-    crawl's earlier file.
+    outputs go to ``output_dir``, where a new set of CSV files replaces the earlier one.
     """
     out = output_dir or session.stable_dir(spark, "listings_final" + ("_newest" if require_newest else ""), table_dir)
     scratch = session.run_dir(spark, "listings_final")
     parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"), f"{scratch}/parsed")
     walked = save_table(walked_pages(parsed, max_pages=max_pages), f"{scratch}/walked_pages")
     listings, flagged, counts = final_outputs(walked, second_type=second_type, require_newest=require_newest)
-    listings = save_table(listings, f"{out}/listings")
-    flagged = save_table(flagged, f"{out}/flagged_pages")
-    counts = save_table(counts, f"{out}/card_counts")
+    listings = publish(listings, f"{out}/listings")
+    flagged = publish(flagged, f"{out}/flagged_pages")
+    counts = publish(counts, f"{out}/card_counts")
     bound = max_pages * card_ops.SLOTS_PER_PAGE
     lines = csv_render.render_csv_lines(listings, schemas.CLEAN_CSV_COLUMNS, max_rows_per_group=bound)
-    lines = save_table(lines, f"{out}/csv_lines")
-    csv_render.write_csv_files(lines, f"{out}/csv")
+    lines = publish(lines, f"{out}/csv_lines")
+    csv_render.write_csv_files(lines, next_version(spark, f"{out}/csv"))
     return FinalJobOutput(listings, lines, flagged, counts, out)
 
 
@@ -208,11 +209,11 @@ def run_basic_job(spark: SparkSession, table_dir: str, output_dir: str | None =
     """Walk up to three pages per crawl and save uncleaned six-column listings, one CSV per crawl."""
     out = output_dir or session.stable_dir(spark, "listings_basic", table_dir)
     parsed = parse_page_table(read_table(spark, table_dir, "listing_pages"))
-    listings = save_table(basic_listings(parsed, max_pages=max_pages), f"{out}/listings")
+    listings = publish(basic_listings(parsed, max_pages=max_pages), f"{out}/listings")
     bound = max_pages * card_ops.SLOTS_PER_PAGE
     lines = csv_render.render_csv_lines(listings, schemas.RAW_CSV_COLUMNS, max_rows_per_group=bound)
-    lines = save_table(lines, f"{out}/csv_lines")
-    csv_render.write_csv_files(lines, f"{out}/csv")
+    lines = publish(lines, f"{out}/csv_lines")
+    csv_render.write_csv_files(lines, next_version(spark, f"{out}/csv"))
     return BasicJobOutput(listings, lines, out)
 
 
@@ -259,8 +260,8 @@ def run_paired_job(spark: SparkSession, table_dir: str, output_dir: str | None =
     out = output_dir or session.stable_dir(spark, "listings_paired", table_dir)
     result = paired_listings(read_table(spark, table_dir, "listing_pages"))
     return PairedJobOutput(
-        save_table(result.listings, f"{out}/listings"),
-        save_table(result.failed_crawls, f"{out}/failed_crawls"),
+        publish(result.listings, f"{out}/listings"),
+        publish(result.failed_crawls, f"{out}/failed_crawls"),
     )
 
 

@@ -14,7 +14,7 @@ from tejado import session
 from tejado.functions import http
 from tejado.operators import cards as card_ops
 from tejado.operators import extract
-from tejado.plans.output import save_table
+from tejado.plans.output import publish
 from tejado.sources.tables import read_table
 
 # The sort-menu label of a page sorted newest first.
@@ -72,7 +72,7 @@ def extract_cards_all_pages(spark: SparkSession, table_dir: str, output_path: st
     """
     cards = _cards(spark, table_dir).select(*card_ops.CARD_COLUMNS)
     path = output_path or session.stable_dir(spark, "cards", table_dir)
-    return save_table(cards, path)
+    return publish(cards, path)
 
 
 def extract_next_link(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def page_facts(spark: SparkSession, table_dir: str) -> DataFrame:
 def page_freshness_job(spark: SparkSession, table_dir: str, output_path: str | None = None) -> DataFrame:
     """Per page, the facts a crawler reads, saved as the page-facts table."""
     path = output_path or session.stable_dir(spark, "page_facts", table_dir)
-    return save_table(page_facts(spark, table_dir), path)
+    return publish(page_facts(spark, table_dir), path)
 
 
 def append_pages(spark: SparkSession, table_dir: str) -> DataFrame:

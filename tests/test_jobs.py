@@ -5,7 +5,7 @@ import tempfile
 import duckdb
 
 from tejado.functions import text
-from tejado.plans import crawls, exports, snapshot
+from tejado.plans import crawls, exports, output, snapshot
 
 from conftest import as_rows, duck_for, table_dir
 from test_csv import reference_records
@@ -25,7 +25,7 @@ def test_snapshot_is_the_latest_done_crawl_and_stable(spark):
     assert as_rows(rows) == as_rows(expected.select(*first.columns).collect())
     again = snapshot.snapshot_overwrite_job(spark, d, root)
     assert as_rows(again.collect()) == as_rows(rows)
-    assert snapshot.committed_versions(spark, root) == [1, 2]
+    assert output.versions(spark, root) == [1, 2]
 
 
 def test_dashboard_matches_python_csv(spark):
