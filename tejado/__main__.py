@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tejado.plans import cards, crawls, exports, fetches, pages, pricing, records, snapshot
+from tejado.plans import cards, catalog, crawls, exports, fetches, market, pages, pricing, records, refresh, snapshot
 from tejado.streaming import jobs as streams
 
-MODULES = (cards, crawls, exports, fetches, pages, pricing, records, snapshot, streams)
+MODULES = (cards, catalog, crawls, exports, fetches, market, pages, pricing, records, refresh, snapshot, streams)
 
 
 def jobs() -> dict:
@@ -30,7 +30,7 @@ def jobs() -> dict:
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "table_dir"]:
+            if params[:2] == ["spark", "table_dir"] and inspect.signature(fn).return_annotation == "DataFrame":
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -200,3 +200,9 @@ FROM ({UNIQUE_CARDS})"""
 STRIP_TEXT_SQL = f"SELECT {SLOT}, {_strip('broker_alt')} AS broker, {_strip('location')} AS location FROM ({UNIQUE_CARDS})"
 
 DROP_NULL_CITY_SQL = f"{LISTINGS} SELECT {SLOT}, city FROM listings WHERE city IS NOT NULL AND city <> ''"
+
+NEW_LISTINGS_SQL = f"""
+SELECT c.link, timezone('UTC', k.ingested_at) AS first_ingested, c.crawl_id, c.page_id, c.row_no, c.col_no, c.title, c.price,
+       c.type, c.broker, c.bedrooms, c.bathrooms, c.neighborhood, c.city
+FROM ({CARDS_TO_CLEAN_LISTINGS_SQL}) c JOIN ({UNIQUE_CARDS}) k USING (page_id, row_no, col_no)
+QUALIFY row_number() OVER (PARTITION BY c.link ORDER BY k.ingested_at, c.page_id, c.row_no, c.col_no) = 1"""
