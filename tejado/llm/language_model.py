@@ -1,9 +1,9 @@
 """Pseudo-likelihood of texts under a bidirectional window network.
 
-Tokens are characters: the most frequent ones of the corpus, one token for all others,
-and one beyond both ends of a text. A small network predicts each character from its
-neighbours on both sides, the character itself being masked. The score of a text is
-the sum of the logarithms of these conditional probabilities.
+Tokens are the bytes of a text, so that no character stands for another, and one token
+beyond both ends. A small network predicts each byte from its neighbours on both sides,
+the byte itself being masked. The score of a text is the sum of the logarithms of these
+conditional probabilities.
 
 The network is trained in numpy on every window of every document. Each distinct window
 is counted over the corpus first; the counted windows are dealt out by hash, each task
@@ -27,21 +27,14 @@ from tejado.llm.tables import documents, whole_text
 from tejado.llm.word_tokens import slices
 from tejado.session import run_dir
 
-#: Tokens: 0 beyond the text, 1 for characters outside the alphabet, then the alphabet.
-TOKENS = 64
+#: Tokens: 0 beyond the text, then the bytes. A window is one number, with so many bits for each token in it.
+TOKENS, BITS = 257, 9
 #: Neighbours on each side that the network sees.
-SIDE = 2
+SIDE = 3
 HIDDEN = 48
-#: Bytes of text handled at once: every character takes some dozens of bytes on the way to its window.
+#: Bytes of text handled at once: each takes some dozens of bytes on the way to its window.
 SLICE_BYTES = 4_000_000
-ROUNDS, PASSES, BATCH, RATE = 4, 2, 2048, 4e-3
-
-
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all texts one after another, and the offsets of each text."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ends = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy())])
-    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32), ends
+ROUNDS, PASSES, BATCH, RATE = 3, 1, 1024, 4e-3
 
 
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,42 +43,21 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
 
 
-class Alphabet:
-    """Turns texts into tokens and windows. A window is one number: six bits for each token in it."""
-
-    def __init__(self, characters: list[int]):
-        self.characters = np.sort(np.array(characters, np.uint32))
-
-    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The window around every character, and the offsets of each text."""
-        points, ends = code_points(texts)
-        sizes = np.diff(ends)
-        token = np.ones(len(points), np.int32)
-        if len(self.characters):
-            place = np.searchsorted(self.characters, points).clip(0, len(self.characters) - 1)
-            token[self.characters[place] == points] = place[self.characters[place] == points] + 2
-        # Texts are set apart by SIDE zeros, so no window reaches into another text.
-        at = np.arange(len(points)) + np.repeat(np.arange(len(sizes)), sizes) * SIDE + SIDE
-        spread = np.zeros(len(points) + (len(sizes) + 1) * SIDE, np.int32)
-        spread[at] = token
-        window = np.zeros(len(points), np.int32)
-        for step in range(-SIDE, SIDE + 1):
-            window = window << 6 | spread[at + step]
-        return window, ends
-
-
-def alphabet(docs: DataFrame) -> Alphabet:
-    """The most frequent characters of all documents."""
-
-    def count(batches):
-        for batch in batches:
-            for part in slices(batch, size=SLICE_BYTES):
-                character, n = counted(code_points(part.column("text"))[0])
-                yield pa.RecordBatch.from_arrays([pa.array(character.astype(np.int64)), pa.array(n)], names=["character", "n"])
-
-    rows = (docs.select(whole_text().alias("text")).mapInArrow(count, "character bigint, n bigint")
-            .groupBy("character").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "character").limit(TOKENS - 2).collect())
-    return Alphabet([r["character"] for r in rows])
+def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The window around every byte of all texts, and the offsets of each text."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    data = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
+    # Texts are set apart by SIDE zeros, so no window reaches into another text.
+    at = np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes) * SIDE + SIDE
+    spread = np.zeros(len(data) + (len(sizes) + 1) * SIDE, np.int64)
+    spread[at] = data
+    spread[at] += 1
+    window = np.zeros(len(data), np.int64)
+    for step in range(-SIDE, SIDE + 1):
+        window <<= BITS
+        window |= spread[at + step]
+    return window, np.concatenate([[0], np.cumsum(sizes)])
 
 
 class Network:
@@ -104,7 +76,7 @@ class Network:
     @staticmethod
     def split(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``inputs`` that belong to the neighbours, and the masked token."""
-        tokens = [(window >> 6 * k) & 63 for k in range(2 * SIDE, -1, -1)]
+        tokens = [(window >> BITS * k) & (1 << BITS) - 1 for k in range(2 * SIDE, -1, -1)]
         masked = tokens.pop(SIDE)
         return np.stack([t + TOKENS * i for i, t in enumerate(tokens)], axis=1), masked
 
@@ -146,21 +118,21 @@ class Network:
                 self.weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
 
 
-def count_windows(docs: DataFrame, letters: Alphabet) -> DataFrame:
+def count_windows(docs: DataFrame) -> DataFrame:
     """Every distinct window of all documents with the number of its occurrences."""
 
     def count(batches):
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                window, n = counted(letters.windows(part.column("text"))[0])
-                yield pa.RecordBatch.from_arrays([pa.array(window, pa.int32()), pa.array(n)], names=["window", "n"])
+                window, n = counted(windows(part.column("text"))[0])
+                yield pa.RecordBatch.from_arrays([pa.array(window), pa.array(n)], names=["window", "n"])
 
-    return (docs.select(whole_text().alias("text")).mapInArrow(count, "window int, n bigint")
+    return (docs.select(whole_text().alias("text")).mapInArrow(count, "window bigint, n bigint")
             .groupBy("window").agg(F.sum("n").alias("n")))
 
 
-def train(windows: DataFrame) -> Network:
-    """The network after ROUNDS of training on all parts of ``windows`` and averaging.
+def train(counts: DataFrame) -> Network:
+    """The network after ROUNDS of training on all parts of ``counts`` and averaging.
 
     A part's weights count by the root of its windows' occurrences, which keeps frequent
     windows from drowning the others.
@@ -179,7 +151,7 @@ def train(windows: DataFrame) -> Network:
                     [pa.array(np.arange(len(own.weights), dtype=np.int32)), pa.array(own.weights * weight.sum()),
                      pa.array(np.full(len(own.weights), weight.sum()))], names=["place", "value", "weight"])
 
-        rows = (windows.mapInArrow(improve, "place int, value double, weight double")
+        rows = (counts.mapInArrow(improve, "place int, value double, weight double")
                 .groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow())
         if not rows.num_rows:
             break
@@ -189,13 +161,13 @@ def train(windows: DataFrame) -> Network:
     return network
 
 
-def score(docs: DataFrame, letters: Alphabet, network: Network) -> DataFrame:
+def score(docs: DataFrame, network: Network) -> DataFrame:
     """``doc_id``, the number of tokens, their summed log-probability and its mean."""
 
     def measure(batches):
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                window, ends = letters.windows(part.column("text"))
+                window, ends = windows(part.column("text"))
                 coded = pa.array(window).dictionary_encode()
                 values = network.log_probability(coded.dictionary.to_numpy())[coded.indices.to_numpy()].astype(np.float64)
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(values)])[ends])
@@ -208,15 +180,14 @@ def score(docs: DataFrame, letters: Alphabet, network: Network) -> DataFrame:
         measure, "doc_id bigint, n_tokens bigint, log_likelihood double, mean_log_likelihood double")
 
 
-def fit(docs: DataFrame) -> tuple[Alphabet, Network]:
-    """The alphabet and the network of a corpus."""
-    letters = alphabet(docs)
+def fit(docs: DataFrame) -> Network:
+    """The network of a corpus."""
     path = run_dir(docs.sparkSession, "windows")
-    count_windows(docs, letters).write.parquet(path)
-    return letters, train(docs.sparkSession.read.parquet(path))
+    count_windows(docs).write.parquet(path)
+    return train(docs.sparkSession.read.parquet(path))
 
 
 def scored_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents scored by a network trained on all of them."""
     docs = documents(spark, table_dir)
-    return score(docs, *fit(docs))
+    return score(docs, fit(docs))

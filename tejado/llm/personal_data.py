@@ -41,11 +41,14 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 URL = re.compile(r"[^\s<>\"']+")
-#: After a cue: an optional "no" or "number", up to four signs, and at least six letters or digits.
-ACCOUNT = re.compile(r"(?:\s(?i:no|nr|number)\b\.?)?[\s:=#\"']{1,4}([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9]){5,})")
+#: After a cue: an optional "no" or "number", up to four signs, then words that each hold a digit, or are the
+#: four capitals of a bank between such words. The first other word ends the identifier.
+ACCOUNT = re.compile(r"""(?x) (?:\s(?i:no|nr|number)\b\.?)? [\s:=\#"']{1,4}
+    ( (?=[A-Za-z0-9]) [A-Za-z-]*+[0-9][A-Za-z0-9-]*+ (?: \x20 (?: [A-Za-z]*+[0-9][A-Za-z0-9-]*+ | [A-Z]{4}(?=\x20[0-9]) ) )*+ )""")
 
 #: After the cue of a secret: up to four signs on the same line, and at least six characters of any kind.
-SECRET = re.compile(r"([\x20\t:=#\"']{1,4}+)([^\s\"'<>]{6,})")
+SECRET_SIGNS = re.compile(r"[\x20\t:=#\"']{1,4}+")
+SECRET = re.compile(r"[^\s\"'<>]{6,}")
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -69,24 +72,27 @@ def ascii_lower(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def secret_end(text: str, at: int) -> tuple[int, int] | None:
-    """Start and end of the secret after a cue that ends at ``at``.
+def find_secret(text: str, at: int, barren: int) -> tuple[tuple[int, int] | None, int]:
+    """Start and end of the secret after a cue that ends at ``at``, and up to where no digit is known to follow.
 
     After a colon or an equals sign any word is one; elsewhere it needs a digit, as "password" and
-    "secret" are also words of ordinary sentences.
+    "secret" are also words of ordinary sentences. ``barren`` is what the last call gave.
     """
-    if m := SECRET.match(text, at):
-        value = m.group(2).rstrip(".,;:)")
-        if len(value) >= 6 and (":" in m.group(1) or "=" in m.group(1) or any(c.isdigit() for c in value)):
-            return m.start(2), m.start(2) + len(value)
-    return None
+    signs = SECRET_SIGNS.match(text, at)
+    assigned = signs and (":" in signs.group() or "=" in signs.group())
+    if signs and (assigned or signs.end() >= barren) and (m := SECRET.match(text, signs.end())):
+        value = m.group().rstrip(".,;:)")
+        if len(value) >= 6 and (assigned or any(c.isdigit() for c in value)):
+            return (m.start(), m.start() + len(value)), barren
+        barren = m.end()
+    return None, barren
 
 
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(place of the kind in KINDS, start, end) of all items, in that order."""
     spans: list[tuple[int, int, int]] = []
     used = dict.fromkeys(KINDS, 0)
-    digit_before = -2
+    digit_before, barren = -2, 0
     lowered = ascii_lower(text)
     for last, (kind, size) in automaton.iter(lowered):
         start = last + 1 - size
@@ -123,16 +129,15 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
                 used["url"] = end
                 spans.append((4, start, end))
         elif not start or not text[start - 1].isalnum():
-            found = [secret_end(text, last + 1)] if lowered[start:last + 1] in SECRETS else []
+            found = []
+            if lowered[start:last + 1] in SECRETS:
+                secret, barren = find_secret(text, last + 1, barren)
+                found += [secret] if secret else []
             if m := ACCOUNT.match(text, last + 1):
-                # The identifier ends with its last word that holds a digit.
-                words = re.split(r"([\x20])", m.group(1))
-                while words and not any(c.isdigit() for c in words[-1]):
-                    words.pop()
-                value = "".join(words)
-                if sum(c.isdigit() for c in value) >= 4 and any(c.isdigit() for c in words[0]):
+                value = m.group(1).rstrip("-")
+                if sum(c.isdigit() for c in value) >= 4 and sum(c.isalnum() for c in value) >= 6:
                     found.append((m.start(1), m.start(1) + len(value)))
-            if found := [f for f in found if f]:
+            if found:
                 first, used["account"] = min(f[0] for f in found), max(f[1] for f in found)
                 spans.append((5, first, used["account"]))
     return sorted(spans)

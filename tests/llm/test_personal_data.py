@@ -1,6 +1,7 @@
 """Spans against plain regular expressions over whole texts. All personal data here is made up for the test."""
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,3 +70,22 @@ def test_cues_in_any_case_and_short_secrets():
         assert [text[a:b] for k, a, b in pd.find_spans(text, AUTOMATON) if k == 5] == [item], text
     for text in ("a secret garden of roses", "Forgot your password? Write to us.", "Password:\nRemember me", "the account of yesterday"):
         assert pd.find_spans(text, AUTOMATON) == [], text
+
+
+def test_words_after_an_identifier_stay():
+    # Made-up sentences and identifiers.
+    texts = {
+        "Account 12345678 was closed in 2019 by branch 7 of the bank.": "Account <ACCOUNT> was closed in 2019 by branch 7 of the bank.",
+        "IBAN GB29 NWBK 6016 1331 9268 19 and 3 more": "IBAN <ACCOUNT> and 3 more",
+        "IBAN DE89 3704 0044 0532 0130 00.": "IBAN <ACCOUNT>.",
+        "account of 12 people, passport 1234": "account of 12 people, passport 1234",
+    }
+    for text, want in texts.items():
+        assert pd.redacted(text, pd.find_spans(text, AUTOMATON)) == want
+
+
+def test_a_megabyte_of_cues_takes_seconds():
+    for cue in ("token ", "token#", "token=", "account no ", "secret: ", "password 1 ", "token-", "user id:"):
+        began = time.process_time()
+        pd.find_spans(cue * (1_000_000 // len(cue)), AUTOMATON)
+        assert time.process_time() - began < 10, cue
