@@ -92,13 +92,13 @@ class _TreeBuilder:
             self.stack[-1].children.append(text)
 
 
-# Markup tokens: comments, declarations, end tags (group 1) and start tags
+# Markup tokens: comments ('<!-->' and '<!--->' are whole ones, and '--!>' ends one too), declarations, end tags (group 1) and start tags
 # (name in group 2, attribute text in group 3). A quote opens a quoted value,
 # which may hold '>', only after '='. Text between tokens is character data; a '<'
 # that starts no token is text. A tag that never closes takes the rest of the page, as
 # in browsers, so every character is read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<[!?][^>]*>?"
     r"|</([a-zA-Z][^\s/>]*+)[^>]*+>?"
     r"""|<([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|(\Z))""",
@@ -249,12 +249,19 @@ def attr_of(el: Element | None, name: str) -> str | None:
 
 
 def resolve(base: str | None, href: str | None) -> str | None:
-    if href is None:
-        return None
+    """``href`` as an absolute link; an empty query or fragment keeps its sign."""
+    if href is None or not base:
+        return href
+    target, hash_sign, fragment = href.partition("#")
     try:
-        return urljoin(base, href) if base else href
+        if not target:
+            return urljoin(base, href)
+        link = base.partition("#")[0].partition("?")[0] if target == "?" else urljoin(base, target)
     except ValueError:  # a malformed link stays as it is written
         return href
+    if target.endswith("?") and "?" not in link:
+        link += "?"
+    return link + hash_sign + fragment
 
 
 # Page structure of a result page, relative to the element with id 'listing'.

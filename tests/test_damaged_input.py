@@ -1,9 +1,13 @@
 """Damaged pages, long CSV fields and loose JSON. All input here is made up for the test."""
 
+import pytest
+
 from tejado.functions import http
 from tejado.operators import html_pages
 from tejado.sources import csv_lines, records
 
+from pagegen import page_html
+
 
 def test_a_malformed_link_stays_as_written():
     assert html_pages.resolve("https://a.example/x", "http://[x") == "http://[x"
@@ -47,3 +51,22 @@ def test_long_quoted_fields_and_counts(spark):
 
 def test_single_quotes_are_not_json():
     assert records.JSON_OPTIONS["allowSingleQuotes"] == "false"
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- note --!>", "<!-- note -->"])
+def test_short_comments_end_at_once(comment):
+    cards = {(r, c): {"title": f"T{r}-{c}", "rooms": "", "price": "$1", "type1": "Casa", "location": "A , B", "link": f"/d?{r}{c}"}
+             for r in range(1, 16) for c in (1, 2)}
+    page = page_html(cards, next_href="/p2")
+    whole = html_pages.read_page(page, "https://h.example/p1")
+    assert len(whole[3]) == 30
+    for place in ("", "<span>T3-1</span>", "<span>T9-2</span>"):
+        damaged = page.replace(place, comment + place, 1)
+        assert html_pages.read_page(damaged, "https://h.example/p1") == whole
+
+
+def test_empty_query_and_fragment_are_kept():
+    base = "https://h.example/a/b?x=1"
+    wanted = {"/p?#": "https://h.example/p?#", "/p?": "https://h.example/p?", "c?y=#z": "https://h.example/a/c?y=#z", "?": "https://h.example/a/b?",
+              "#top": "https://h.example/a/b?x=1#top", "": base, "https://o.example/?q": "https://o.example/?q"}
+    assert {h: html_pages.resolve(base, h) for h in wanted} == wanted
