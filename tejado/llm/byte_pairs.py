@@ -39,7 +39,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space as the pattern sees it, for Arrow's expressions, whose own class is ASCII only.
 SPACE = r"\s\x0b\x85\p{Z}"
 SLICE_BYTES = 16_000_000
-DECODE_ROWS = 500
+#: Ids decoded at once; a longer text is put together from parts.
+DECODE_IDS = 500_000
 DUCKDB = {"threads": 1, "memory_limit": "300MB", "temp_directory": ""}
 
 ENCODE_WORDS_SQL = """
@@ -84,6 +85,9 @@ WHERE merged_before IS DISTINCT FROM true
 """
 #: Bytes from which a word counts as long.
 LONG_WORD = 200
+#: The recursive query keeps the rows of every step, for a word up to half the square of its bytes. Words whose
+#: squares add up to this are encoded at once.
+SQUARES_AT_ONCE = 30_000_000
 
 DECODE_SQL = """
 SELECT t.text_no, unhex(string_agg(v.hex, '' ORDER BY t.pos)) AS bytes
@@ -126,9 +130,13 @@ class BytePairs(WordTokens):
         self.con.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.con.unregister("given")
 
-    def _clear(self) -> None:
-        super()._clear()
-        self.byte_sizes, self.bytes = np.zeros(0, np.int32), np.zeros(0, np.uint8)
+    def _groups(self, words: list[str]):
+        """Groups of bounded memory, however long the words are."""
+        for some in super()._groups(words):
+            squares = np.cumsum([min(len(w.encode()), LONG_WORD) ** 2 for w in some])
+            group = squares // SQUARES_AT_ONCE
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            yield from (some[a:b] for a, b in zip(starts, [*starts[1:], len(some)]))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         data = [w.encode() for w in words]
@@ -144,11 +152,7 @@ class BytePairs(WordTokens):
             found += self._contract(rows.filter(pa.array(is_long)))
         word, ids = (np.concatenate([f[k] for f in found]) for k in ("word", "id"))
         ids = ids[np.argsort(word, kind="stable")]
-        counts = np.bincount(word, minlength=len(words))
-        decoded = self.decode(ids, np.concatenate([[0], np.cumsum(counts)]))
-        self.byte_sizes = np.concatenate([self.byte_sizes, np.fromiter(map(len, decoded), np.int32, len(decoded))])
-        self.bytes = np.concatenate([self.bytes, np.frombuffer(b"".join(decoded), np.uint8)])
-        return counts, ids
+        return np.bincount(word, minlength=len(words)), ids
 
     def _contract(self, rows: pa.Table) -> list[dict]:
         """Final tokens of long words; those that are done leave the table after each step."""
@@ -183,28 +187,19 @@ class BytePairs(WordTokens):
         ids, ends = joined(self.starts, self.lengths, self.ids, at)
         return ids, ends[bounds].astype(np.int64)
 
-    def round_trip(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids and offsets as ``encode`` gives them, and the decoded bytes with their offsets.
-
-        The ids of each distinct word were decoded when it was met.
-        """
-        at, bounds = self._words(texts)
-        ids, ends = joined(self.starts, self.lengths, self.ids, at)
-        starts = np.cumsum(self.byte_sizes, dtype=np.int32) - self.byte_sizes
-        data, data_ends = joined(starts, self.byte_sizes, self.bytes, at)
-        return ids, ends[bounds].astype(np.int64), data, data_ends[bounds].astype(np.int64)
-
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes that each run of ids stands for."""
-        text_no = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        self.con.register("text_tokens", pa.table({
-            "text_no": pa.array(text_no, pa.int32()), "pos": pa.array(np.arange(len(ids)), pa.int32()), "id": ids}))
-        found = self.con.sql(DECODE_SQL).to_arrow_table()
-        self.con.unregister("text_tokens")
-        out = [b""] * (len(offsets) - 1)
-        for i, data in zip(found["text_no"].to_pylist(), found["bytes"].to_pylist()):
-            out[i] = data
-        return out
+        text_no = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+        out: list[list[bytes]] = [[] for _ in offsets[1:]]
+        for i in range(0, len(ids), DECODE_IDS):
+            some = ids[i:i + DECODE_IDS]
+            self.con.register("text_tokens", pa.table({
+                "text_no": text_no[i:i + DECODE_IDS], "pos": np.arange(len(some), dtype=np.int32), "id": some}))
+            found = self.con.sql(DECODE_SQL).to_arrow_table()
+            self.con.unregister("text_tokens")
+            for n, data in zip(found["text_no"].to_pylist(), found["bytes"].to_pylist()):
+                out[n].append(data)
+        return [b"".join(parts) for parts in out]
 
 
 def encode_documents(docs: DataFrame, *, ranks: str) -> DataFrame:
@@ -228,18 +223,16 @@ def decode_documents(encoded: DataFrame, *, ranks: str) -> DataFrame:
     def decode(batches):
         coder = BytePairs.of(ranks)
         for batch in batches:
-            for start in range(0, batch.num_rows, DECODE_ROWS):
-                part = batch.slice(start, DECODE_ROWS)
-                lists = part.column("ids")
-                offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-                data = coder.decode(lists.flatten().to_numpy(), offsets)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(data, pa.binary())], names=["doc_id", "bytes"])
+            lists = batch.column("ids")
+            offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            data = coder.decode(lists.flatten().to_numpy(), offsets)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], names=["doc_id", "bytes"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, bytes binary")
 
 
-def _sums(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+def _sums(values) -> pa.Array:
+    return pa.array([hashlib.sha256(v).hexdigest() for v in values], pa.string())
 
 
 def round_trip_digests(docs: DataFrame, *, ranks: str) -> DataFrame:
@@ -249,9 +242,10 @@ def round_trip_digests(docs: DataFrame, *, ranks: str) -> DataFrame:
         coder = BytePairs.of(ranks)
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                ids, offsets, data, data_offsets = coder.round_trip(part.column("text"))
+                ids, offsets = coder.encode(part.column("text"))
+                each = (ids[a:b].astype("<u4") for a, b in zip(offsets[:-1], offsets[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(offsets)), _sums(ids.astype("<u4"), offsets), _sums(data, data_offsets)],
+                    [part.column("doc_id"), pa.array(np.diff(offsets)), _sums(each), _sums(coder.decode(ids, offsets))],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(

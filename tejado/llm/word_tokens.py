@@ -85,8 +85,8 @@ class WordTokens:
         known = self.known
         new = list(dict.fromkeys(w for w in words if w not in known))
         lengths, flat = [self.lengths], [self.ids]
-        for i in range(0, len(new), ENCODE_AT_ONCE):
-            count, ids = self._encode_words(new[i:i + ENCODE_AT_ONCE])
+        for some in self._groups(new):
+            count, ids = self._encode_words(some)
             lengths.append(np.array(count, np.int32))
             flat.append(np.array(ids, np.int32))
         if new:
@@ -95,6 +95,10 @@ class WordTokens:
             self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
         return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
+    def _groups(self, words: list[str]):
+        """The words in groups that are encoded at once."""
+        return (words[i:i + ENCODE_AT_ONCE] for i in range(0, len(words), ENCODE_AT_ONCE))
+
     def _encode_words(self, words: list[str]) -> tuple[list[int], list[int]]:
         """Number of ids of each word, and the ids in order.
 

@@ -54,3 +54,20 @@ def test_long_words_take_few_steps():
 def test_round_trip_of_odd_rows(docs_of, odd_rows):
     check(docs_of(odd_rows))
     check(docs_of([]))
+
+
+def test_dense_text_stays_within_the_memory_limit():
+    rng = np.random.default_rng(7)
+    # Made-up runs of sixty Chinese characters without spaces.
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x5200, 60))) for _ in range(6_000)]
+    coder = byte_pairs.BytePairs(PATH)
+    ids, offsets = coder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])][::97] == [PLAIN.encode_ordinary(t) for t in texts[::97]]
+    assert coder.decode(ids, offsets) == [t.encode() for t in texts]
+
+
+def test_texts_longer_than_what_is_decoded_at_once(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "DECODE_IDS", 7)
+    texts = ["a few words that are cut in the middle", "", "x", "and some more words here, too"]
+    coder = byte_pairs.BytePairs.of(PATH)
+    assert coder.decode(*coder.encode(pa.array(texts))) == [t.encode() for t in texts]
