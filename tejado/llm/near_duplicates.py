@@ -330,9 +330,10 @@ def groups(docs: DataFrame, *, similarity: float = SIMILARITY, recall: float = R
 def filter_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each group, with its columns: the one with the least id, if any has one."""
     _, classes, _ = _grouped(docs, similarity, RECALL)
-    heads = classes.where("is_head").select(F.col("digest").alias("head_digest"), "first_id")
-    one = docs.withColumn("head_digest", _digest()).join(heads, "head_digest")
-    return one.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["head_digest"]).select(*docs.columns)
+    heads = classes.where("is_head").select("digest", "first_id")
+    rows = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))  # columns of any name stay apart
+    one = rows.join(heads, "digest").where(F.col("row.doc_id").eqNullSafe(F.col("first_id")))
+    return one.dropDuplicates(["digest"]).select("row.*")
 
 
 def grouped_documents(spark: SparkSession, table_dir: str) -> DataFrame:

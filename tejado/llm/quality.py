@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tejado.llm.tables import documents, in_fold, labels, schema_with, whole_text
+from tejado.llm.tables import documents, free_name, in_fold, labels, schema_with, whole_text
 from tejado.llm.word_tokens import slices
 
 THRESHOLD = 0.7
@@ -142,25 +142,26 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Discriminant:
     return discriminant(totals[:, 0], totals[:, 1:k + 1], totals[:, k + 1:].reshape(2, k, k))
 
 
-def with_scores(docs: DataFrame, model: Discriminant) -> DataFrame:
-    """The documents with a column ``quality_score``."""
-    columns = [c for c in docs.columns if c != "quality_score"]
+def with_scores(docs: DataFrame, model: Discriminant, name: str = "quality_score") -> DataFrame:
+    """The documents with their score as column ``name``, which replaces one of that name."""
+    columns = [c for c in docs.columns if c != name]
 
     def score(batches):
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in columns], pa.array(model.score(statistics(part.column("text"))))],
-                    names=[*columns, "quality_score"])
+                    names=[*columns, name])
 
     given = docs.select(*columns)
-    return given.mapInArrow(score, schema_with(given, "quality_score", T.DoubleType()))
+    return given.mapInArrow(score, schema_with(given, name, T.DoubleType()))
 
 
 def filter_documents(docs: DataFrame, labelled: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose score reaches ``threshold``, with their columns."""
-    scored = with_scores(docs, fit(docs, labelled))
-    return scored.where(F.col("quality_score") >= threshold).drop("quality_score")
+    name = free_name(docs, "quality_score")
+    scored = with_scores(docs, fit(docs, labelled), name)
+    return scored.where(F.col(name) >= threshold).drop(name)
 
 
 def scored_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -48,3 +48,11 @@ def in_fold(folds: int, fold: int) -> Column:
 def schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     """The schema of ``df`` with one more column."""
     return T.StructType([*df.schema.fields, T.StructField(name, kind)])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores at its end until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

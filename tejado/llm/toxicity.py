@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tejado.llm.tables import documents, in_fold, labels, schema_with, whole_text
+from tejado.llm.tables import documents, free_name, in_fold, labels, schema_with, whole_text
 from tejado.llm.word_tokens import slices
 from tejado.session import run_dir
 
@@ -251,25 +251,26 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Machine:
     return train(kernel, values.astype(float), rows["toxic"].to_numpy())
 
 
-def with_scores(docs: DataFrame, machine: Machine) -> DataFrame:
-    """The documents with a column ``toxicity_score``."""
-    columns = [c for c in docs.columns if c != "toxicity_score"]
+def with_scores(docs: DataFrame, machine: Machine, name: str = "toxicity_score") -> DataFrame:
+    """The documents with their score as column ``name``, which replaces one of that name."""
+    columns = [c for c in docs.columns if c != name]
 
     def score(batches):
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in columns], pa.array(machine.score(part.column("text")), pa.float64())],
-                    names=[*columns, "toxicity_score"])
+                    names=[*columns, name])
 
     given = docs.select(*columns)
-    return given.mapInArrow(score, schema_with(given, "toxicity_score", T.DoubleType()))
+    return given.mapInArrow(score, schema_with(given, name, T.DoubleType()))
 
 
 def filter_documents(docs: DataFrame, labelled: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose score stays below ``threshold``, with their columns."""
-    scored = with_scores(docs, fit(docs, labelled))
-    return scored.where(F.col("toxicity_score") < threshold).drop("toxicity_score")
+    name = free_name(docs, "toxicity_score")
+    scored = with_scores(docs, fit(docs, labelled), name)
+    return scored.where(F.col(name) < threshold).drop(name)
 
 
 def scored_documents(spark: SparkSession, table_dir: str) -> DataFrame:
