@@ -33,7 +33,9 @@ TOKENS, BITS = 257, 9
 SIDE = 3
 HIDDEN = 48
 #: Bytes of text handled at once: each takes some dozens of bytes on the way to its window.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
+#: Windows whose probabilities a worker keeps; beyond it the store starts anew. It changes speed, never scores.
+STORE_WINDOWS = 3_000_000
 ROUNDS, PASSES, BATCH, RATE = 3, 1, 1024, 4e-3
 
 
@@ -80,8 +82,11 @@ class Network:
         masked = tokens.pop(SIDE)
         return np.stack([t + TOKENS * i for i, t in enumerate(tokens)], axis=1), masked
 
+    def hidden(self, rows: np.ndarray) -> np.ndarray:
+        return np.tanh(sum(self.inputs[rows[:, i]] for i in range(rows.shape[1])) + self.shift)
+
     def forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(self.inputs[rows[:, i]] for i in range(rows.shape[1])) + self.shift)
+        hidden = self.hidden(rows)
         scores = hidden @ self.outputs + self.level
         scores -= scores.max(1, keepdims=True)
         return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
@@ -89,9 +94,14 @@ class Network:
     def log_probability(self, window: np.ndarray) -> np.ndarray:
         """Of each window's masked token, given its neighbours."""
         out = np.zeros(len(window), np.float32)
-        for i in range(0, len(window), 8192):
-            rows, masked = self.split(window[i:i + 8192])
-            out[i:i + 8192] = self.forward(rows)[1][np.arange(len(masked)), masked]
+        # Hidden values lie within 1, which bounds all scores; below 80 none of their exponentials overflows.
+        level = self.level - max(0, (np.abs(self.outputs).sum(0) + self.level).max() - 80)
+        for i in range(0, len(window), 2048):
+            rows, masked = self.split(window[i:i + 2048])
+            scores = self.hidden(rows) @ self.outputs
+            scores += level
+            chosen = scores[np.arange(len(masked)), masked]
+            out[i:i + 2048] = chosen - np.log(np.exp(scores, out=scores).sum(1))
         return out
 
     def train(self, window: np.ndarray, weight: np.ndarray, seed: int) -> None:
@@ -118,6 +128,37 @@ class Network:
                 self.weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
 
 
+class KnownWindows:
+    """Log-probabilities of the windows that this Python worker has met, kept across tasks of one network."""
+
+    _last: KnownWindows | None = None
+
+    def __init__(self, network: Network):
+        self.network = network
+        self.windows, self.values = np.zeros(0, np.int64), np.zeros(0, np.float32)
+
+    @classmethod
+    def of(cls, network: Network) -> KnownWindows:
+        if cls._last is None or not np.array_equal(cls._last.network.weights, network.weights):
+            cls._last = cls(network)
+        return cls._last
+
+    def log_probability(self, window: np.ndarray) -> np.ndarray:
+        """Of different windows in ascending order."""
+        place = np.searchsorted(self.windows, window)
+        known = place < len(self.windows)
+        known[known] = self.windows[place[known]] == window[known]
+        out = np.empty(len(window), np.float32)
+        out[known] = self.values[place[known]]
+        new, out[~known] = window[~known], self.network.log_probability(window[~known])
+        if len(self.windows) + len(new) > STORE_WINDOWS:
+            self.windows, self.values = new, out[~known]
+        else:
+            self.windows = np.insert(self.windows, place[~known], new)
+            self.values = np.insert(self.values, place[~known], out[~known])
+        return out
+
+
 def count_windows(docs: DataFrame) -> DataFrame:
     """Every distinct window of all documents with the number of its occurrences."""
 
@@ -165,11 +206,16 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     """``doc_id``, the number of tokens, their summed log-probability and its mean."""
 
     def measure(batches):
+        known = KnownWindows.of(network)
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
                 window, ends = windows(part.column("text"))
                 coded = pa.array(window).dictionary_encode()
-                values = network.log_probability(coded.dictionary.to_numpy())[coded.indices.to_numpy()].astype(np.float64)
+                different = coded.dictionary.to_numpy()
+                order = np.argsort(different)
+                values = np.empty(len(different))
+                values[order] = known.log_probability(different[order])
+                values = values[coded.indices.to_numpy()]
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(values)])[ends])
                 n = np.diff(ends)
                 yield pa.RecordBatch.from_arrays(
