@@ -116,6 +116,7 @@ class FinalJobOutput:
     flagged_pages: DataFrame
     card_counts: DataFrame
     output_dir: str
+    csv_dir: str
 
 
 def walked_pages(parsed: DataFrame, *, max_pages: int = PAGE_LIMIT) -> DataFrame:
@@ -169,8 +170,9 @@ def run_final_job(spark: SparkSession, table_dir: str, output_dir: str | None =
     bound = max_pages * card_ops.SLOTS_PER_PAGE
     lines = csv_render.render_csv_lines(listings, schemas.CLEAN_CSV_COLUMNS, max_rows_per_group=bound)
     lines = publish(lines, f"{out}/csv_lines")
-    csv_render.write_csv_files(lines, next_version(spark, f"{out}/csv"))
-    return FinalJobOutput(listings, lines, flagged, counts, out)
+    csv_dir = next_version(spark, f"{out}/csv")
+    csv_render.write_csv_files(lines, csv_dir)
+    return FinalJobOutput(listings, lines, flagged, counts, out, csv_dir)
 
 
 def listings_final_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -196,6 +198,7 @@ class BasicJobOutput:
     listings: DataFrame
     csv_lines: DataFrame
     output_dir: str
+    csv_dir: str
 
 
 def basic_listings(parsed: DataFrame, *, max_pages: int = PAGE_LIMIT) -> DataFrame:
@@ -213,8 +216,9 @@ def run_basic_job(spark: SparkSession, table_dir: str, output_dir: str | None =
     bound = max_pages * card_ops.SLOTS_PER_PAGE
     lines = csv_render.render_csv_lines(listings, schemas.RAW_CSV_COLUMNS, max_rows_per_group=bound)
     lines = publish(lines, f"{out}/csv_lines")
-    csv_render.write_csv_files(lines, next_version(spark, f"{out}/csv"))
-    return BasicJobOutput(listings, lines, out)
+    csv_dir = next_version(spark, f"{out}/csv")
+    csv_render.write_csv_files(lines, csv_dir)
+    return BasicJobOutput(listings, lines, out, csv_dir)
 
 
 def listings_basic_job(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -67,9 +67,14 @@ def publish(df: DataFrame, root: str) -> DataFrame:
     return save_table(df, next_version(df.sparkSession, root))
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of the table at ``root``."""
+def current_path(spark: SparkSession, root: str) -> str:
+    """Folder of the current version of what is published at ``root``, such as a set of CSV files."""
     found = versions(spark, root)
     if not found:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(version_path(root, found[-1]))
+    return version_path(root, found[-1])
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the table at ``root``."""
+    return spark.read.parquet(current_path(spark, root))

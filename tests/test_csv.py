@@ -92,7 +92,7 @@ def test_clean_csv_files_hold_the_job_rows_in_order(spark):
     for cid, rows in written.items():
         assert rows[0] == HEADERS
         assert rows[1:] == by_crawl[cid]
-    on_disk = spark.read.text(f"{out.output_dir}/csv").count()
+    on_disk = spark.read.text(out.csv_dir).count()
     assert on_disk == out.csv_lines.count()
 
 

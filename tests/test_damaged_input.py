@@ -49,8 +49,21 @@ def test_long_quoted_fields_and_counts(spark):
     assert [(len(r.title), r.bedrooms, r.bathrooms) for r in rows] == [(400_000, None, 2)]
 
 
-def test_single_quotes_are_not_json():
-    assert records.JSON_OPTIONS["allowSingleQuotes"] == "false"
+def test_only_whole_json_objects_are_records(spark):
+    good = ['{"Title":"a"}', ' {"Title" : "a", "Foto": {"x": [1]}} ', '{}', '{"Title":null,"Link":"\\u00f1"}']
+    bad = ['{"Title":"a"} trailing', "{'Title':'a'}", '{"Title":"a"}{"Title":"b"}', '{"Title":"a"},{"Title":"b"}', '[{"Title":"a"}]', '"a"', "1", "null",
+           "", "{", '{"Title":"a","Rooms":', '{"Title":"a"', "[]", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(good + bad)], "record_id bigint, payload string")
+    parsed = records.parse_payloads(rows).orderBy("record_id").collect()
+    assert [r._ok for r in parsed] == [True] * len(good) + [False] * len(bad)
+    assert [r._p.Title for r in parsed[:4]] == ["a", "a", None, None] and parsed[3]._p.Link == "ñ"
+
+
+def test_blank_lines_between_csv_records_leave_no_gap(spark):
+    lines = ["", "Title,City", "a,x", "", "", '"b', "", 'c",y', "", "d,z", ""]
+    rows = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines, 1)], "file_id bigint, line_no int, line string")
+    got = csv_lines.parse_files(rows).orderBy("record_no").collect()
+    assert [(r.record_no, r.title, r.city) for r in got] == [(1, "a", "x"), (2, "b\n\nc", "y"), (3, "d", "z")]
 
 
 @pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- note --!>", "<!-- note -->"])
