@@ -16,7 +16,8 @@ from tejado.operators import csv_render
 from tejado.operators import summary as summ
 from tejado.operators.cards import rank_in_crawl
 from tejado.plans.cards import clean_card_listings
-from tejado.plans.output import save_table
+from tejado.plans.crawls import run_final_job
+from tejado.plans.output import next_version, publish
 from tejado.sources import csv_lines, text_files
 from tejado.sources.tables import read_table
 
@@ -61,19 +62,30 @@ def dashboard_summary(records: DataFrame) -> DataFrame:
     return summ.sort_summary(summary).select("seq_no", "city", "properties_sold", "average_price")
 
 
-def city_dashboard_job(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dashboard job: clean-layout files to the city summary and both chart series.
+def save_dashboard(summary: DataFrame, output_dir: str) -> DataFrame:
+    """Publish a summary as ``summary/`` and the series behind the two bar charts, in seq_no order."""
+    summary = publish(summary, f"{output_dir}/summary")
+    for name, column in (("chart_listing_counts", "properties_sold"), ("chart_average_prices", "average_price")):
+        publish(summary.select("seq_no", "city", column).orderBy("seq_no").coalesce(1), f"{output_dir}/{name}")
+    return summary
 
-    Saves ``summary/``, ``chart_listing_counts/`` and ``chart_average_prices/``
-    (the series behind the two bar charts, in seq_no order).
-    """
+
+def city_dashboard_job(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Dashboard job: stored lines of clean-layout files to the city summary and both chart series."""
     out = output_dir or session.run_dir(spark, "city_dashboard")
-    summary = save_table(dashboard_summary(scan_listings_csv(spark, table_dir)), f"{out}/summary")
-    save_table(summary.select("seq_no", "city", "properties_sold").orderBy("seq_no").coalesce(1),
-               f"{out}/chart_listing_counts")
-    save_table(summary.select("seq_no", "city", "average_price").orderBy("seq_no").coalesce(1),
-               f"{out}/chart_average_prices")
-    return summary
+    return save_dashboard(dashboard_summary(scan_listings_csv(spark, table_dir)), out)
+
+
+def dashboard_of_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """The same from all clean-layout CSV files on disk under ``path``."""
+    records = read_listing_files(spark, path).where(F.col("layout") == csv_lines.CLEAN)
+    return save_dashboard(dashboard_summary(records), output_dir)
+
+
+def pages_to_dashboard_job(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stored result pages to one clean CSV file per crawl, and from those files to the dashboard's city figures."""
+    out = output_dir or session.stable_dir(spark, "pages_to_dashboard", table_dir)
+    return dashboard_of_files(spark, run_final_job(spark, table_dir, f"{out}/listings").csv_dir, f"{out}/dashboard")
 
 
 def read_csv_files(spark: SparkSession, path: str, *, group: str = "crawl_id") -> DataFrame:
@@ -98,11 +110,12 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean listings written as per-crawl CSV files and read back by column name."""
     out = output_dir or session.run_dir(spark, "csv_round_trip")
-    listings = save_table(clean_card_listings(read_table(spark, table_dir, "scraped_cards")), f"{out}/listings")
+    listings = publish(clean_card_listings(read_table(spark, table_dir, "scraped_cards")), f"{out}/listings")
     order = dict(page_order=("page_no", "page_id"), slot_order=("row_no", "col_no"))
     lines = csv_render.render_csv_lines(listings, schemas.CLEAN_CSV_COLUMNS, **order)
-    csv_render.write_csv_files(lines, f"{out}/csv")
-    read_back = csv_lines.scan_layout(read_csv_files(spark, f"{out}/csv"), csv_lines.CLEAN)
+    csv_dir = next_version(spark, f"{out}/csv")
+    csv_render.write_csv_files(lines, csv_dir)
+    read_back = csv_lines.scan_layout(read_csv_files(spark, csv_dir), csv_lines.CLEAN)
     ranked = rank_in_crawl(listings.select("crawl_id", "page_id", "page_no", "row_no", "col_no"))
     keys = ranked.select(F.col("crawl_id").alias("file_id"), F.col("seq_no").cast("int").alias("record_no"),
                          "page_id", "row_no", "col_no")

@@ -154,3 +154,21 @@ def test_both_columns_add_the_second_type_label(spark):
         c = raw[(r["page_id"], r["row_no"], r["col_no"])]
         combined = c["type1"] + " " + c["type2"] if c["type2"] is not None else c["type1"]
         assert r["type"] == re.sub(r"^,\s*", "", combined, count=1)
+
+
+def test_pages_to_dashboard_counts_every_listing_with_a_city(spark):
+    from tejado.sources.csv_lines import NA_TOKENS
+
+    d, out = table_dir("sf0.01"), tempfile.mkdtemp(prefix="tejado-dashboard-")
+    exports.pages_to_dashboard_job(spark, d, out)
+    got = exports.pages_to_dashboard_job(spark, d, out).orderBy("seq_no").collect()  # an earlier run's files don't count
+    rows = crawls.listings_final_job(spark, d).withColumn("price_usd", text.parse_price("price")).collect()
+    cities = {}
+    for r in rows:
+        if r.city and r.city not in NA_TOKENS:
+            cities.setdefault(r.city, []).append(r.price_usd)
+    expected = []
+    for i, city in enumerate(sorted(cities), 1):
+        priced = [p for p in cities[city] if p is not None]
+        expected.append((i, city, len(cities[city]), float(sum(priced)) / len(priced) if priced else None))
+    assert expected and as_rows(got) == as_rows(expected)
