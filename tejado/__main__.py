@@ -16,10 +16,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tejado.plans import cards, catalog, crawls, exports, fetches, market, pages, pricing, records, refresh, snapshot
+from tejado.plans import (
+    cards, catalog, crawls, exports, fetches, gaps, market, pages, pricing, properties, records, refresh, sales, snapshot,
+)
 from tejado.streaming import jobs as streams
 
-MODULES = (cards, catalog, crawls, exports, fetches, market, pages, pricing, records, refresh, snapshot, streams)
+MODULES = (cards, catalog, crawls, exports, fetches, gaps, market, pages, pricing, properties, records, refresh, sales, snapshot, streams)
 
 
 def jobs() -> dict:

@@ -7,6 +7,9 @@ for ``.``, also as in Python.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -130,3 +133,22 @@ def place_key(c) -> Column:
     s = F.translate(s, ACCENTED, PLAIN)
     s = F.regexp_replace(strip_unicode(s), r"(?U)\s+", " ")
     return F.lower(s)
+
+
+def without_marks(c) -> Column:
+    """Text in canonical decomposition without its nonspacing marks: accents go, however they were typed.
+
+    Spark has no such function, so this is an Arrow step. Use it on distinct texts where they repeat much.
+    """
+    def plain(t: str) -> str:
+        return t if t.isascii() else "".join(x for x in unicodedata.normalize("NFD", t) if unicodedata.category(x) != "Mn")
+
+    def strip(texts: pd.Series) -> pd.Series:
+        return texts.map(plain, na_action="ignore")
+
+    return F.pandas_udf(strip, "string")(_col(c))
+
+
+def comparable(c) -> Column:
+    """A text for comparing what people typed: no accents, lower case, stripped, white-space runs as one space."""
+    return F.regexp_replace(strip_unicode(F.lower(without_marks(c))), r"(?U)\s+", " ")

@@ -107,6 +107,41 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
     return parsed.where(F.col("layout").isNotNull())
 
 
+def recleaned(records: DataFrame) -> DataFrame:
+    """Saved records with type, broker, room counts, neighborhood and city derived anew by today's rules.
+
+    ``changed`` tells whether any of them differs from what was saved, '' counting as missing.
+    """
+    beds, baths = text.parse_rooms("rooms")
+    hood, city = text.split_location("location")
+    new = {"type": text.clean_type("type"), "broker": text.clean_broker("broker"), "bedrooms": beds, "bathrooms": baths,
+           "neighborhood": hood, "city": city}
+    changed = F.lit(False)
+    for column, value in new.items():
+        if column in csv_lines.COUNT_COLUMNS:
+            changed = changed | ~value.eqNullSafe(F.col(column))
+        else:
+            changed = changed | (F.coalesce(value, F.lit("")) != F.coalesce(column, F.lit("")))
+    return records.withColumns({**new, "changed": changed})
+
+
+#: Records of a saved file that are placed together when the file is written again.
+RECORDS_PER_BLOCK = 4096
+
+
+def reclean_exports_job(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Saved files of both layouts brought up to today's cleaning, each also written anew as a clean-layout CSV file.
+
+    The new files are a set of their own under ``csv/``; the saved ones stay as they are.
+    """
+    out = output_dir or session.stable_dir(spark, "recleaned_exports", table_dir)
+    records = publish(recleaned(union_export_layouts(spark, table_dir)).select("file_id", "record_no", *LISTING, "changed"), f"{out}/records")
+    placed = records.withColumn("page_id", F.floor((F.col("record_no") - 1) / RECORDS_PER_BLOCK))
+    lines = csv_render.render_csv_lines(placed, schemas.CLEAN_CSV_COLUMNS, group="file_id", page_order=("page_id",), slot_order=("record_no",))
+    csv_render.write_csv_files(lines, next_version(spark, f"{out}/csv"), group="file_id")
+    return records
+
+
 def csv_round_trip(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean listings written as per-crawl CSV files and read back by column name."""
     out = output_dir or session.run_dir(spark, "csv_round_trip")
