@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tejado.functions import text
 from tejado.operators import cards as card_ops
+from tejado.operators.ranking import number_rows
 
 TOP_CITIES = 10
 
@@ -22,11 +23,17 @@ def mean_price(price: str = "price_usd") -> Column:
     return F.try_divide(F.sum(price).cast("double"), F.count(price).cast("double"))
 
 
-def card_listings(cards: DataFrame) -> DataFrame:
-    """Listings of the card table: each slot once, kept cards only, with city and price_usd."""
-    kept = card_ops.kept_slots(cards, "crawl_id", "page_no", "price", "location", "link")
+LISTING_COLUMNS = ("crawl_id", "page_no", "price", "location", "link", "city", "price_usd")
+
+
+def card_listings(cards: DataFrame, *columns: str) -> DataFrame:
+    """Listings of the card table: each slot once, kept cards only, with ``columns`` (all of LISTING_COLUMNS if none are named).
+
+    City and price_usd are taken before repeated slots are merged, so a summary shuffles only what it counts.
+    """
     _, city = text.split_location("location")
-    return kept.withColumns({"city": city, "price_usd": text.parse_price("price")})
+    kept = card_ops.drop_incomplete_cards(cards).withColumns({"city": city, "price_usd": text.parse_price("price")})
+    return card_ops.unique_slots(kept, *(columns or LISTING_COLUMNS))
 
 
 def with_city(listings: DataFrame) -> DataFrame:
@@ -55,9 +62,8 @@ def sort_summary(summary: DataFrame) -> DataFrame:
     """Add seq_no: the rank of city in ascending code-point order.
 
     Spark compares strings by their UTF-8 bytes, which is code-point order.
-    The window runs over the summary, one row per city, not over listings.
     """
-    return summary.withColumn("seq_no", F.row_number().over(Window.orderBy("city")).cast("int"))
+    return number_rows(summary, "city", out="seq_no")
 
 
 def top_cities(summary: DataFrame, n: int = TOP_CITIES) -> DataFrame:

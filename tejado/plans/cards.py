@@ -29,8 +29,8 @@ def _unique(spark, table_dir, *columns: str) -> DataFrame:
     return card_ops.unique_slots(_cards(spark, table_dir), *columns)
 
 
-def _listings(spark, table_dir) -> DataFrame:
-    return summ.card_listings(_cards(spark, table_dir))
+def _listings(spark, table_dir, *columns: str) -> DataFrame:
+    return summ.card_listings(_cards(spark, table_dir), *columns)
 
 
 # -- single rules, one row per card ------------------------------------------
@@ -92,17 +92,17 @@ def split_location(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def count_by_city(spark: SparkSession, table_dir: str) -> DataFrame:
     """Listings per city, repeats and unpriced listings included."""
-    return summ.count_by_city(_listings(spark, table_dir))
+    return summ.count_by_city(_listings(spark, table_dir, "city"))
 
 
 def avg_price_by_city(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean parsed price per city."""
-    return summ.avg_price_by_city(_listings(spark, table_dir))
+    return summ.avg_price_by_city(_listings(spark, table_dir, "city", "price_usd"))
 
 
 def city_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Listing count and mean price per city: the dashboard's table."""
-    return summ.city_summary(_listings(spark, table_dir))
+    return summ.city_summary(_listings(spark, table_dir, "city", "price_usd"))
 
 
 def sort_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def chart_average_prices(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def city_summary_by_crawl(spark: SparkSession, table_dir: str) -> DataFrame:
     """The city summary of each crawl separately."""
-    return summ.city_summary(_listings(spark, table_dir), "crawl_id")
+    return summ.city_summary(_listings(spark, table_dir, "crawl_id", "city", "price_usd"), "crawl_id")
 
 
 def top_cities_by_listings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -133,12 +133,12 @@ def top_cities_by_listings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_distinct_listings_by_city(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per city: exact listing count and an estimate of distinct links."""
-    return summ.approx_distinct_links(_listings(spark, table_dir))
+    return summ.approx_distinct_links(_listings(spark, table_dir, "city", "link"))
 
 
 def approx_median_price_by_city(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per city: number of priced listings and an approximate median price."""
-    return summ.approx_median_price(_listings(spark, table_dir))
+    return summ.approx_median_price(_listings(spark, table_dir, "city", "price_usd"))
 
 
 # -- data quality reports -----------------------------------------------------
@@ -177,7 +177,7 @@ def listing_order(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def unparsed_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """Kept listings with a non-empty price text that is not a number ('Llame', ...)."""
-    listings = _listings(spark, table_dir)
+    listings = _listings(spark, table_dir, "price", "link", "city", "price_usd")
     non_empty = text.strip_unicode("price") != ""
     return listings.where(non_empty & F.col("price_usd").isNull()).select(*SLOT, "price", "link", "city")
 
@@ -276,7 +276,7 @@ def strip_text(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def drop_null_city(spark: SparkSession, table_dir: str) -> DataFrame:
     """Kept listings that have a non-empty city: the rows the city summary groups."""
-    return summ.with_city(_listings(spark, table_dir)).select(*SLOT, "city")
+    return summ.with_city(_listings(spark, table_dir, "city")).select(*SLOT, "city")
 
 
 def city_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def city_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
     spelling's listing count; the summaries keep them apart, this report shows
     how much that splits one place.
     """
-    per_city = summ.count_by_city(_listings(spark, table_dir)).withColumn("place_key", text.place_key("city"))
+    per_city = summ.count_by_city(_listings(spark, table_dir, "city")).withColumn("place_key", text.place_key("city"))
     spellings = per_city.groupBy("place_key").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("properties_sold").alias("place_listings"))
     return (

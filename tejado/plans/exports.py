@@ -66,7 +66,7 @@ def save_dashboard(summary: DataFrame, output_dir: str) -> DataFrame:
     """Publish a summary as ``summary/`` and the series behind the two bar charts, in seq_no order."""
     summary = publish(summary, f"{output_dir}/summary")
     for name, column in (("chart_listing_counts", "properties_sold"), ("chart_average_prices", "average_price")):
-        publish(summary.select("seq_no", "city", column).orderBy("seq_no").coalesce(1), f"{output_dir}/{name}")
+        publish(summary.select("seq_no", "city", column).orderBy("seq_no"), f"{output_dir}/{name}")
     return summary
 
 

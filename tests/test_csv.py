@@ -163,3 +163,14 @@ def test_a_crawls_file_replaces_only_that_crawls_file(spark):
     csv_render.write_csv_files(second, out)
     files = {r["crawl_id"]: r["value"] for r in spark.read.text(out, wholetext=True).collect()}
     assert files == {1: "h\nold one\n", 2: "h\nnew two\n", 3: "h\nnew three\n"}
+
+
+@pytest.mark.parametrize("block", [1, 3, 7, 4096])
+def test_records_of_any_block_size(spark, block):
+    # made-up file: fields and records that span blocks, blank lines inside and between records
+    record = ['a,"x\n\n\ny",b', "", 'plain,"q""q",', "", "", '"\n",",\n""\n",c', "last,,"]
+    lines = "\n".join(record * 9).split("\n")
+    rows = spark.createDataFrame([(f, i, x) for f in (1, 2) for i, x in enumerate(lines, 1)], "file_id bigint, line_no int, line string")
+    got = csv_lines.records(rows, block).where("file_id = 2").orderBy("rec_idx").collect()
+    assert [r.rec_idx for r in got] == list(range(1, 37))
+    assert [r.text for r in got] == [r for r in record * 9 if r]
