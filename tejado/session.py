@@ -12,10 +12,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
+_SHARED: set[str] = set()
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -54,3 +57,19 @@ def stable_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     key = uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex[:16]
     return f"{work_dir(spark)}/tejado/{job}/{key}"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, so that jobs run from any folder.
+
+    Done once for each application; a package that was itself imported from a zip file has been sent already.
+    """
+    package, app = Path(__file__).resolve().parent, spark.sparkContext.applicationId
+    if app in _SHARED or not package.is_dir():
+        return
+    path = os.path.join(tempfile.mkdtemp(prefix="tejado-package-"), f"{package.name}.zip")
+    with zipfile.ZipFile(path, "w") as packed:
+        for file in sorted(package.rglob("*.py")):
+            packed.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(path)
+    _SHARED.add(app)
