@@ -1,14 +1,15 @@
 """Fingerprints of documents as Merkle trees over phrases, paragraphs and sections.
 
-A section ends with a blank line and a paragraph with a line break; both keep their
-line breaks, so no character is left out. A paragraph's digest is taken of its text, a
-section's of its paragraphs' digests and the root's of its sections'. Equal roots mean
-equal texts, and following the digests that differ from the root down leads to the
-edited paragraphs. Paragraphs are marked further by short hashes of their phrases (up
-to eight words, ending at punctuation), which measure how alike two texts are.
+Sections are parted by blank lines and paragraphs by line breaks, so no character is left
+out. A paragraph's digest is taken of its text, a section's of its paragraphs' digests and
+the root's of its sections'. Equal roots mean equal texts, and following the digests that
+differ from the root down leads to the edited paragraphs. Paragraphs are marked further by
+short hashes of their phrases (up to eight words, ending at punctuation), which measure how
+alike two texts are.
 
-A fingerprint is the root and the phrase marks, with ``.`` after each paragraph and
-``/`` after each section. Everything is a native column expression.
+A fingerprint is the whole tree as a string: ``root:``, then each section as ``digest>``,
+its paragraphs and ``/``, and each paragraph as ``digest=``, its phrase marks and ``.``.
+Stored fingerprints are enough to locate edits. Everything is a native column expression.
 
 Defined results: a missing text is an empty one, whose fingerprint is like itself and
 unlike any other; repeated rows each get a row; an empty table gives no rows; other
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from tejado.llm.tables import documents, whole_text
 from tejado.session import run_dir
 
-SECTION_END, PARAGRAPH_END = r"(?<=\n\n)", r"(?<=\n)"
+SECTION_BREAK, PARAGRAPH_BREAK = "\n\n", "\n"
 PHRASE = r"(?:\S++(?<![.,;:!?])\s++(?=\S)){0,7}+\S++"
 #: Stands for a missing document id, so that documents without one come first.
 NO_ID = -(1 << 63)
+#: Hexadecimal digits of the root, and of a section's or paragraph's digest as written in a fingerprint.
+ROOT_DIGITS, BRANCH_DIGITS = 64, 16
 
 
 def tree(text: Column) -> Column:
@@ -35,7 +38,7 @@ def tree(text: Column) -> Column:
         marks = F.transform(F.regexp_extract_all(p, F.lit(PHRASE), F.lit(0)), lambda x: F.hash(x))
         return F.struct(F.md5(p.cast("binary")).alias("digest"), marks.alias("marks"))
 
-    return F.transform(F.split(text, SECTION_END), lambda s: F.transform(F.split(s, PARAGRAPH_END), paragraph))
+    return F.transform(F.split(text, SECTION_BREAK), lambda s: F.transform(F.split(s, PARAGRAPH_BREAK), paragraph))
 
 
 def section_digest(section: Column) -> Column:
@@ -53,10 +56,15 @@ def marks(sections: Column) -> Column:
 
 
 def fingerprint(sections: Column) -> Column:
-    """The tree as a string: root, then phrase marks with the ends of paragraphs and sections."""
-    written = F.transform(sections, lambda s: F.concat(F.array_join(F.transform(
-        s["marks"], lambda m: F.concat(F.array_join(F.transform(m, lambda x: F.lower(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF))))), ","), F.lit("."))), ""), F.lit("/")))
-    return F.concat(root(sections), F.lit(":"), F.array_join(written, ""))
+    """The tree as a string; see the module's description for its form."""
+    def paragraph(p: Column) -> Column:
+        found = F.transform(p["marks"], lambda x: F.lower(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF)))))
+        return F.concat(F.substring(p["digest"], 1, BRANCH_DIGITS), F.lit("="), F.array_join(found, ","), F.lit("."))
+
+    def section(s: Column) -> Column:
+        return F.concat(F.substring(section_digest(s), 1, BRANCH_DIGITS), F.lit(">"), F.array_join(F.transform(s, paragraph), ""), F.lit("/"))
+
+    return F.concat(root(sections), F.lit(":"), F.array_join(F.transform(sections, section), ""))
 
 
 def likeness(root_a: Column, marks_a: Column, root_b: Column, marks_b: Column) -> Column:
@@ -66,20 +74,34 @@ def likeness(root_a: Column, marks_a: Column, root_b: Column, marks_b: Column) -
     return F.when(root_a == root_b, 1.0).otherwise(shared)
 
 
-def edited_paragraphs(sections_a: Column, sections_b: Column) -> Column:
-    """Places (section, paragraph), from 0, where tree a differs from tree b.
+def _unmatched(branches: DataFrame, *place: str) -> DataFrame:
+    """Branches of one side that the other side lacks. Equal digests are matched in order, one with one."""
+    nth = F.row_number().over(Window.partitionBy("doc_id", "change", "digest").orderBy(*place))
+    both = F.count(F.lit(1)).over(Window.partitionBy("doc_id", "digest", "_nth"))
+    return branches.withColumn("_nth", nth).withColumn("_both", both).where("_both = 1").drop("_nth", "_both")
 
-    Sections of equal digests are passed over without looking at their paragraphs.
+
+def edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(doc_id, change, section, paragraph): paragraphs ``removed`` from the old text or ``added`` in the new one.
+
+    Both tables hold ``doc_id`` and ``fingerprint``; texts aren't needed. Places count from 0, in the old text
+    for removed paragraphs and in the new one for added ones. Documents of equal roots and sections of equal
+    digests are passed over, so an insertion doesn't mark what follows it. Documents that only one table
+    has, or without an id, give no rows; of several fingerprints of an id the least is taken.
     """
-    def inside(s: Column, i: Column) -> Column:
-        other = F.coalesce(F.get(sections_b, i), F.array().cast("array<struct<digest:string,marks:array<int>>>"))
-        changed = F.filter(F.transform(s, lambda p, k: F.struct(
-            i.alias("section"), k.alias("paragraph"), (~p["digest"].eqNullSafe(F.get(other, k)["digest"])).alias("changed"))),
-            lambda p: p["changed"])
-        return F.when(section_digest(s) == section_digest(other), F.array().cast("array<struct<section:int,paragraph:int>>")).otherwise(
-            F.transform(changed, lambda p: F.struct(p["section"].alias("section"), p["paragraph"].alias("paragraph"))))
+    old, new = (t.groupBy("doc_id").agg(F.min("fingerprint").alias(name)) for t, name in ((before, "old"), (after, "new")))
+    differing = old.join(new, "doc_id").where(F.substring("old", 1, ROOT_DIGITS) != F.substring("new", 1, ROOT_DIGITS))
+    sides = differing.select("doc_id", F.inline(F.array(*[
+        F.struct(F.lit(change).alias("change"), F.substring_index(c, ":", -1).alias("tree")) for change, c in (("removed", "old"), ("added", "new"))])))
+
+    def branches(parts: DataFrame, text: str, end: str, name: str, *keep: str) -> DataFrame:
+        listed = parts.select("doc_id", "change", *keep, F.posexplode(F.split(text, end)).alias(name, "branch"))
+        return listed.where("branch <> ''").withColumn("digest", F.substring("branch", 1, BRANCH_DIGITS))
 
-    return F.flatten(F.transform(sections_a, inside))
+    sections = _unmatched(branches(sides, "tree", "/", "section"), "section")
+    inner = sections.withColumn("branch", F.substring_index("branch", ">", -1))
+    return _unmatched(branches(inner, "branch", "[.]", "paragraph", "section"), "section", "paragraph").select(
+        "doc_id", "change", "section", "paragraph")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -141,7 +163,7 @@ def edit_sensitivity(spark: SparkSession, table_dir: str) -> DataFrame:
                        "next_root", "next_marks", tree(F.col("text")).alias("tree"), tree(F.col("edited")).alias("edited_tree"))
     rows = rows.select("*", *[f(F.col(t)).alias(f"{p}{name}") for t, p in (("tree", ""), ("edited_tree", "edited_"))
                               for f, name in ((fingerprint, "fingerprint"), (marks, "marks"))])
-    own, edited = (F.substring(c, 1, 64) for c in ("fingerprint", "edited_fingerprint"))
+    own, edited = (F.substring(c, 1, ROOT_DIGITS) for c in ("fingerprint", "edited_fingerprint"))
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(own, F.col("marks"), edited, F.col("edited_marks")).alias("near_edited"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tejado.session import share_package
 from tejado.sources.tables import read_table
 
 DOCUMENTS = T.StructType([
@@ -23,7 +24,8 @@ LABELS = T.StructType([
 
 
 def documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ``documents`` table of ``table_dir``."""
+    """The ``documents`` table of ``table_dir``, with the package sent to the workers that read its texts."""
+    share_package(spark)
     return read_table(spark, table_dir, "documents", DOCUMENTS)
 
 

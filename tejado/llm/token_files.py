@@ -1,10 +1,10 @@
 """Token ids of documents as ORC files, and reading them back.
 
 Documents are put in ascending ``doc_id`` order over the files. Each row holds
-the document's ids as an integer array (ORC writes it run-length encoded) and
-its place in the file, so stripes of one file can be read by several tasks.
-Row indexes and a Bloom filter on ``doc_id`` let a reader of single documents
-skip stripes.
+the document's ids as an integer array (ORC writes it run-length encoded), its
+place in the file and its number of ids, so stripes of one file can be read by
+several tasks, and places in the corpus are known without reading ids. Row indexes
+and a Bloom filter on ``doc_id`` let a reader of single documents skip stripes.
 
 Defined results: a missing text counts as an empty one and gives the end id
 alone; documents without an id come first; rows with equal ids are neighbours in
@@ -25,7 +25,7 @@ from tejado.llm.word_tokens import WordTokens, slices, tokenizer_path
 from tejado.session import run_dir
 
 END_ID = 1
-STORED = "doc_id bigint, start_in_file bigint, ids array<int>"
+STORED = "doc_id bigint, start_in_file bigint, n_tokens bigint, ids array<int>"
 
 
 def _encoder(path: str, end_id: int):
@@ -37,9 +37,9 @@ def _encoder(path: str, end_id: int):
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(start + offsets[:-1]),
+                    [part.column("doc_id"), pa.array(start + offsets[:-1], pa.int64()), pa.array(np.diff(offsets), pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))],
-                    names=["doc_id", "start_in_file", "ids"])
+                    names=["doc_id", "start_in_file", "n_tokens", "ids"])
                 start += int(offsets[-1])
 
     return encode
@@ -68,9 +68,12 @@ def _with_start(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``start``: the number of ids of all documents before this one."""
+    """``doc_id``, ``ids`` and ``start``: the number of ids of all documents before this one.
+
+    A filter on ``doc_id`` reaches the scan that reads ids.
+    """
     stored = _stored(spark, path)
-    return _with_start(stored, stored.withColumn("n_tokens", F.size("ids"))).select("doc_id", "start", "ids")
+    return _with_start(stored, stored).select("doc_id", "start", "ids")
 
 
 def _digest(batches):

@@ -42,13 +42,30 @@ def test_odd_rows(docs_of, odd_rows):
     assert alone.next_start == "Only one. Text here."[:5]
 
 
-def test_differing_branches_locate_edits(docs_of):
-    before = "One.\nTwo here.\n\nThree.\nFour.\n\nFive."
-    after = before.replace("Four", "4")
-    rows = docs_of([(1, before)]).select(merkle.tree(F.lit(before)).alias("a"), merkle.tree(F.lit(after)).alias("b"))
-    found = rows.select(merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("at"),
-                        merkle.edited_paragraphs(F.col("a"), F.col("a")).alias("none")).first()
-    assert [(p.section, p.paragraph) for p in found["at"]] == [(1, 1)] and found["none"] == []
+def test_stored_fingerprints_locate_edits(docs_of, spark, tmp_path):
+    old = "One.\nTwo here.\n\nThree.\nFour.\n\nFive."
+    new = {1: old, 2: old.replace("Four", "4"), 3: old + "\nSix.\nSeven.\nFive.", 4: "Zero.\n" + old, 5: "Zero.\n\n" + old, 6: "", 7: old + "\n"}
+    merkle.fingerprints(docs_of([(i, old) for i in new] + [(8, "Gone."), (None, "a")])).select("doc_id", "fingerprint").write.parquet(f"{tmp_path}/old")
+    merkle.fingerprints(docs_of([*new.items(), (None, "b")])).select("doc_id", "fingerprint").write.parquet(f"{tmp_path}/new")
+    found = merkle.edits(*(spark.read.parquet(f"{tmp_path}/{n}") for n in ("old", "new"))).collect()
+    places = {(i, c): sorted((r.section, r.paragraph) for r in found if (r.doc_id, r.change) == (i, c)) for i, c in {(r.doc_id, r.change) for r in found}}
+    everything = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
+    assert places == {
+        (2, "removed"): [(1, 1)], (2, "added"): [(1, 1)], (3, "added"): [(2, 1), (2, 2), (2, 3)], (4, "added"): [(0, 0)],
+        (5, "added"): [(0, 0)], (6, "removed"): everything, (6, "added"): [(0, 0)], (7, "added"): [(2, 1)]}
+
+
+def test_likeness_is_the_share_of_common_marks(docs_of):
+    texts = ["One two. Three four, five.", "Three four, six. One two.", "", "Seven."]
+    rows = docs_of([(i, t) for i, t in enumerate(texts)])
+    prints = merkle.fingerprints(rows).select("root", "marks")
+    pairs = prints.alias("a").crossJoin(prints.alias("b"))
+    got = pairs.select("a.root", "a.marks", F.col("b.root").alias("other"), F.col("b.marks").alias("others"),
+                       merkle.likeness(F.col("a.root"), F.col("a.marks"), F.col("b.root"), F.col("b.marks")).alias("like")).collect()
+    for r in got:
+        both = len(r.marks) + len(r.others)
+        assert r.like == (1.0 if r.root == r.other else 2 * len(set(r.marks) & set(r.others)) / both if both else 0.0)
+    assert sorted({round(r.like, 3) for r in got}) == [0.0, 0.667, 1.0]
 
 
 def test_lines_without_punctuation_are_marked(docs_of):

@@ -40,6 +40,16 @@ def test_token_files_hold_all_ids_in_order(spark, docs_of, odd_rows, tmp_path):
     assert [r.start for r in got] == np.cumsum([0] + [len(r.ids) for r in got[:-1]]).tolist()
 
 
+def test_one_document_is_read_without_the_ids_of_others(spark, docs_of, odd_rows, tmp_path):
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(docs_of(odd_rows), path, tokenizer=PATH)
+    one = token_files.read_token_files(spark, path).where("doc_id = 8")
+    scans = [line for line in one._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan orc" in line]
+    with_ids = [s for s in scans if "ids:array" in s]
+    assert len(scans) == 2 and len(with_ids) == 1 and "EqualTo(doc_id,8)" in with_ids[0]
+    assert [r.ids for r in one.collect()] == [ids_of(dict(odd_rows)[8]) + [token_files.END_ID]]
+
+
 def test_token_files_of_an_empty_table(spark, docs_of, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs_of([]), path, tokenizer=PATH)
