@@ -184,3 +184,11 @@ def test_arbitrary_web_pages_give_no_cards(spark):
     parsed = extract.parse_pages(web)
     assert parsed.count() == web.count()
     assert parsed.where("size(cards) > 0 OR has_grid").count() == 0
+
+
+def test_workers_get_few_pages_at_a_time_and_each_once(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "<p>", "note")], "page_id bigint, url string, html string, note string")
+    parsed = extract.parse_pages(pages).where("NOT has_grid AND next_url IS NULL").select("page_id", "sort_label")
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "InArrow" not in plan
+    assert [tuple(r) for r in parsed.collect()] == [(1, None)]
