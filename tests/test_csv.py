@@ -165,6 +165,19 @@ def test_a_crawls_file_replaces_only_that_crawls_file(spark):
     assert files == {1: "h\nold one\n", 2: "h\nnew two\n", 3: "h\nnew three\n"}
 
 
+def test_new_file_sets_are_written_whole_and_read_once(spark, tmp_path):
+    from tejado.operators import csv_render
+    from tejado.sources import text_files
+
+    rows = [(g, i, f"{g} line {i}") for g in range(1, 6) for i in range(1, 4)]
+    lines = spark.createDataFrame(rows, "crawl_id bigint, line_no int, line string")
+    csv_render.write_csv_files(lines, str(tmp_path / "csv"), new_folder=True)
+    assert (tmp_path / "csv" / "_SUCCESS").exists()
+    read = text_files.read_lines(spark, str(tmp_path / "csv"), save_to=str(tmp_path / "lines"))
+    assert sorted(tuple(r) for r in read.select("crawl_id", "line_no", "line").collect()) == rows
+    assert "Text" not in read._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("block", [1, 3, 7, 4096])
 def test_records_of_any_block_size(spark, block):
     # made-up file: fields and records that span blocks, blank lines inside and between records
