@@ -47,6 +47,8 @@ STEMS = (5, 7)
 STEPS, SKIP = ((1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1)), 0.5
 #: The likeness of two words is raised to this power; values below LEAST count as none.
 SHARPNESS, LEAST = 4, 0.01
+#: Words compared with the landmarks at once: each takes about a kilobyte for its subsequences.
+WORDS_AT_ONCE = 8192
 SPACED = r"(^|\s)\w \w \w(\s|$)"
 #: Signs that end a word or stand between two, and words that hold one or are spelled letter by letter.
 SIGNS = r"[.,;:!?]"
@@ -93,6 +95,10 @@ class Kernel:
 
     def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words with any likeness to a landmark, and their sharpened likeness to each."""
+        parts = [(i, *self._some_words(words[i:i + WORDS_AT_ONCE])) for i in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+        return np.concatenate([i + near for i, near, _ in parts]), np.concatenate([values for *_, values in parts])
+
+    def _some_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         word, code, weight = subsequences(words)
         row = self.row[code]
         known = np.flatnonzero(row)
@@ -102,13 +108,13 @@ class Kernel:
         share = np.bincount(word[known], weight[known] ** 2, len(words))
         known = known[share[word[known]] >= LEAST ** (2 / SHARPNESS)]
         cuts = np.flatnonzero(np.diff(word[known], prepend=-1))
-        for i in range(0, len(cuts), 4096):
-            part = slice(cuts[i], cuts[i + 4096] if i + 4096 < len(cuts) else len(known))
+        for i in range(0, len(cuts), 1024):
+            part = slice(cuts[i], cuts[i + 1024] if i + 1024 < len(cuts) else len(known))
             rows = known[part]
-            like = np.add.reduceat(self.table[row[rows]] * weight[rows, None], cuts[i:i + 4096] - cuts[i], axis=0)
+            like = np.add.reduceat(self.table[row[rows]] * weight[rows, None], cuts[i:i + 1024] - cuts[i], axis=0)
             like = np.minimum(like, 1) ** SHARPNESS
             keep = like.max(1) >= LEAST
-            near.append(word[known][cuts[i:i + 4096]][keep])
+            near.append(word[known][cuts[i:i + 1024]][keep])
             values.append(like[keep])
         if not near:
             return np.zeros(0, np.int64), np.zeros((0, len(self.landmarks)), np.float32)

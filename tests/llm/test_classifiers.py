@@ -1,5 +1,7 @@
 """Quality and toxicity scores by their accuracy on held-out documents, and on odd rows."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 
@@ -51,3 +53,15 @@ def test_words_of_three_letters_can_be_landmarks(spark, docs_of):
     rows = [(i, "you big oaf there" if i % 2 else "you big dear there") for i in range(60)]  # made up for the test
     known = spark.createDataFrame([(i, 1, i % 2) for i, _ in rows], LABELS)
     assert "oaf" in toxicity.fit(docs_of(rows), known).kernel.landmarks
+
+
+def test_likeness_of_many_words_takes_little_memory():
+    kernel = toxicity.Kernel(["worthless", "idiot"] * 48)
+    words = [f"worth{i:06}less" for i in range(60_000)]  # made up for the test
+    tracemalloc.start()
+    near, values = kernel.words(words)
+    peak = tracemalloc.get_traced_memory()[1] - values.nbytes * 2
+    tracemalloc.stop()
+    assert peak < 60_000_000
+    last = kernel.words(words[-5:])
+    assert near[-5:].tolist() == (last[0] + len(words) - 5).tolist() and (values[-5:] == last[1]).all()
