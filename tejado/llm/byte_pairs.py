@@ -123,7 +123,7 @@ class BytePairs(WordTokens):
         self._table("merges", first_id=[m[0] for m in merges], second_id=[m[1] for m in merges], id=[m[2] for m in merges],
                     early=[m[2] in early for m in merges])
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
-        self._clear()
+        self.clear()
 
     def _table(self, name: str, **columns) -> None:
         self.con.register("given", pa.table(columns))

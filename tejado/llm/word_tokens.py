@@ -4,7 +4,7 @@ The tokenizer lower-cases, drops white space and never joins what white space
 separates, so a text's ids are the ids of its words in order. Texts are split
 at spaces and line breaks, and between an ASCII letter or digit and an ASCII
 sign, where its split pattern always cuts too. Arrow codes the words of a batch
-and the tokenizer sees only words that this worker has not met. Python's
+and the tokenizer sees only words that are not yet in the store. Python's
 ``encode`` of the whole text gives the same ids (see the tests).
 """
 
@@ -56,14 +56,17 @@ def joined(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray, at: np.n
 
 
 class WordTokens:
-    """Encodes Arrow arrays of texts to one flat array of ids and the offsets of each text."""
+    """Encodes Arrow arrays of texts to one flat array of ids and the offsets of each text.
+
+    As a context manager it forgets the words at the end and keeps the tokenizer.
+    """
 
     _shared: dict[str, WordTokens] = {}
     store_words = STORE_WORDS
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self._clear()
+        self.clear()
 
     @classmethod
     def of(cls, path: str) -> WordTokens:
@@ -72,7 +75,14 @@ class WordTokens:
             cls._shared[path] = cls(path)
         return cls._shared[path]
 
-    def _clear(self) -> None:
+    def __enter__(self) -> WordTokens:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget the words. An idle worker would hold them beside those of the steps that follow."""
         self.known: dict[str, int] = {}
         self.starts = np.zeros(0, np.int32)
         self.lengths = np.zeros(0, np.int32)
@@ -81,7 +91,7 @@ class WordTokens:
     def _places(self, words: list[str]) -> np.ndarray:
         """Place of each word in the store; unknown words are encoded and added first."""
         if len(self.known) > self.store_words:
-            self._clear()
+            self.clear()
         known = self.known
         new = list(dict.fromkeys(w for w in words if w not in known))
         lengths, flat = [self.lengths], [self.ids]

@@ -1,6 +1,7 @@
 """Token ids of whole texts, token files and packing, against the tokenizer applied to each text."""
 
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -113,3 +114,12 @@ def test_cuts_cost_as_little_as_trying_all(seed):
     for j in range(1, len(at)):
         best.append(min(best[i] + 20 - (at[j] - at[i]) for i in range(j) if at[j] - at[i] <= 20) + int(penalties[j - 1]))
     assert cost.tolist() == best
+
+
+@pytest.mark.parametrize("make", [packing._packer, token_files._encoder])
+def test_an_idle_worker_holds_no_words(monkeypatch, make):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    words = word_tokens.WordTokens.of(PATH)
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [f"some words and {i}"]}) for i in range(3)]
+    assert sum(b.num_rows for b in make(PATH, 2)(iter(batches))) >= 3
+    assert word_tokens.WordTokens.of(PATH) is words and not words.known and not len(words.ids)
